@@ -7,6 +7,7 @@ nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from noticiero.operators import labels as L
 from noticiero.operators import summaries as S
@@ -146,3 +147,177 @@ def constraint_audit_tables(spark: SparkSession, root: str) -> DataFrame:
     na, su = read_tables(spark, root, "news_articles", "article_summaries")
     return constraint_audit(na.withColumnRenamed("article_id", "id"), su)
 
+
+
+# --- search, PCA, metrics ---------------------------------------------------
+
+
+def knn_exact_tables(spark: SparkSession, root: str) -> DataFrame:
+    from noticiero.operators.search import knn_exact
+
+    return knn_exact(current_vectors(spark, root), k=5)
+
+
+def knn_approx_tables(spark: SparkSession, root: str) -> DataFrame:
+    from noticiero.operators.search import knn_approx
+
+    return knn_approx(current_vectors(spark, root), k=5)
+
+
+def normalized_vectors(spark: SparkSession, root: str) -> DataFrame:
+    return V.l2_normalize_vectors(current_vectors(spark, root))
+
+
+def similar_pairs_tables(spark: SparkSession, root: str) -> DataFrame:
+    from noticiero.operators.search import similar_pairs
+
+    return similar_pairs(normalized_vectors(spark, root), threshold=0.85)
+
+
+def similar_pairs_lsh_tables(spark: SparkSession, root: str) -> DataFrame:
+    from noticiero.operators.search import similar_pairs_lsh
+
+    return similar_pairs_lsh(normalized_vectors(spark, root), threshold=0.85)
+
+
+def pca3_projection_tables(spark: SparkSession, root: str) -> DataFrame:
+    from noticiero.operators.pca import pca_projection
+
+    return pca_projection(current_vectors(spark, root), k=3)
+
+
+def pca3_explained_variance_tables(spark: SparkSession, root: str) -> DataFrame:
+    from noticiero.operators.pca import explained_variance
+
+    return explained_variance(current_vectors(spark, root), k=3)
+
+
+def plot_rows(points: DataFrame, labels: DataFrame | None, articles: DataFrame, id_col: str, article_col: str) -> DataFrame:
+    """x, y (first two centred components), cluster, id, title, link; unknown articles left out."""
+    from noticiero.operators.meta import article_meta
+    from noticiero.operators.pca import pca_projection
+
+    xy = pca_projection(points, k=2, id_col=id_col).withColumnRenamed("pc1", "x").withColumnRenamed("pc2", "y")
+    rows = xy.join(points.select(id_col, F.col(article_col).cast("bigint").alias("article_id")), id_col)
+    if labels is not None:
+        rows = rows.join(labels.select(F.col("chunk_id").alias(id_col), "cluster"), id_col, "left")
+    else:
+        rows = rows.withColumn("cluster", F.lit(None).cast("int"))
+    return rows.join(article_meta(articles), "article_id", "inner").select(
+        "x", "y", F.col("cluster").cast("int"), F.col(id_col).cast("string").alias("id"), "title", "link"
+    )
+
+
+def plot_rows_2d_tables(spark: SparkSession, root: str) -> DataFrame:
+    na = read_table(spark, root, "news_articles")
+    return plot_rows(current_vectors(spark, root), current_labels(spark, root), na, "chunk_id", "article_id")
+
+
+def labelled_normalized(spark: SparkSession, root: str) -> DataFrame:
+    """Normalized current vectors that have a current label: id, embedding, label."""
+    lab = current_labels(spark, root).select(F.col("chunk_id").alias("id"), F.col("cluster").alias("label"))
+    return normalized_vectors(spark, root).withColumnRenamed("chunk_id", "id").join(lab, "id")
+
+
+def cluster_metrics_of(points: DataFrame) -> DataFrame:
+    """points, n_clusters, silhouette, calinski_harabasz, davies_bouldin for (id, embedding, label)."""
+    from noticiero.operators.metrics import calinski_harabasz, davies_bouldin, silhouette
+
+    pts = points.cache()
+    head = pts.agg(
+        F.count(F.lit(1)).cast("bigint").alias("points"),
+        F.count_distinct(F.when(F.col("label") != -1, F.col("label"))).cast("bigint").alias("n_clusters"),
+    ).first()
+    spark = points.sparkSession
+    if head["n_clusters"] < 2:
+        return spark.createDataFrame(
+            [(head["points"], head["n_clusters"], None, None, None)],
+            "points bigint, n_clusters bigint, silhouette double, calinski_harabasz double, davies_bouldin double",
+        )
+    key = F.lit(0).alias("_k")
+    sil = silhouette(pts).select("*", key)
+    ch = calinski_harabasz(pts).select("*", key)
+    db = davies_bouldin(pts).select("*", key)
+    return sil.join(ch, "_k").join(db, "_k").select(
+        F.lit(head["points"]).cast("bigint").alias("points"),
+        F.lit(head["n_clusters"]).cast("bigint").alias("n_clusters"),
+        "silhouette",
+        "calinski_harabasz",
+        "davies_bouldin",
+    )
+
+
+def cluster_metrics_tables(spark: SparkSession, root: str) -> DataFrame:
+    return cluster_metrics_of(labelled_normalized(spark, root))
+
+
+def silhouette_sampled_tables(spark: SparkSession, root: str, size: int = 10000, seed: int = 42) -> DataFrame:
+    from noticiero.operators.metrics import seeded_sample, silhouette
+
+    pts = labelled_normalized(spark, root).cache()
+    head = pts.agg(
+        F.count(F.lit(1)).alias("points"),
+        F.count_distinct(F.when(F.col("label") != -1, F.col("label"))).alias("n_clusters"),
+    ).first()
+    from noticiero.session import cut_lineage
+
+    sample = cut_lineage(seeded_sample(pts, size, seed))
+    n_sample = sample.count()
+    if head["n_clusters"] < 2:
+        value = F.lit(None).cast("double")
+        base = spark.range(1).select(value.alias("silhouette"))
+    else:
+        base = silhouette(pts, sample)
+    return base.select(
+        F.lit(head["points"]).cast("bigint").alias("points"),
+        F.lit(n_sample).cast("bigint").alias("sample_points"),
+        F.col("silhouette").cast("double"),
+    )
+
+
+# --- hashed embeddings and text search --------------------------------------
+
+
+def summary_vectors(articles: DataFrame, summaries: DataFrame) -> DataFrame:
+    """article_id, embedding: hashed 256-wide vector of each article's latest summary."""
+    from noticiero.functions.hashing import hashed_embedding
+
+    latest = S.latest_summaries(summaries).select("article_id", "summary")
+    texts = articles.select(F.col("article_id").cast("bigint")).join(latest, "article_id", "left").select(
+        "article_id", F.coalesce(F.col("summary"), F.lit("")).alias("summary")
+    )
+    return hashed_embedding(texts, ["article_id"], "summary")
+
+
+def vectorize_summaries_tables(spark: SparkSession, root: str) -> DataFrame:
+    na, su = read_tables(spark, root, "news_articles", "article_summaries")
+    return summary_vectors(na, su)
+
+
+def vectorize_chunks_tables(spark: SparkSession, root: str) -> DataFrame:
+    from noticiero.functions.hashing import hashed_embedding
+
+    chunks = T.chunk_articles_sentences(read_table(spark, root, "news_articles"))
+    return hashed_embedding(chunks, ["chunk_id", "article_id"], "texto")
+
+
+def search_articles(articles: DataFrame, summaries: DataFrame, query: str, k: int = 10) -> DataFrame:
+    """rank, article_id, title, link, d2 of the k summary vectors nearest to the query text."""
+    from noticiero.functions.hashing import hashed_embedding_of_literal
+    from noticiero.operators.meta import article_meta
+    from noticiero.operators.search import nearest_to_vector
+
+    vecs = summary_vectors(articles, summaries)
+    qvec = hashed_embedding_of_literal(articles.sparkSession, query)
+    top = nearest_to_vector(vecs, qvec, k, "article_id")
+    meta = articles.select(F.col("article_id").cast("bigint"), "title", "link")
+    return top.join(meta, "article_id", "left").select("rank", "article_id", "title", "link", "d2").orderBy("rank")
+
+
+# Default free-text query of the search job.
+DEFAULT_SEARCH_QUERY = "economía inflación gobierno"
+
+
+def search_articles_by_text_tables(spark: SparkSession, root: str, query: str = DEFAULT_SEARCH_QUERY) -> DataFrame:
+    na, su = read_tables(spark, root, "news_articles", "article_summaries")
+    return search_articles(na, su, query, k=10)
