@@ -32,14 +32,32 @@ def token_sign(token: Column) -> Column:
     return F.when(F.pmod(digit, F.lit(2)) == 0, F.lit(1)).otherwise(F.lit(-1))
 
 
+def l2_norm(arr: Column) -> Column:
+    return F.sqrt(F.aggregate(arr, F.lit(0.0).cast("double"), lambda a, x: a + x.cast("double") * x.cast("double")))
+
+
 def l2_normalized(arr: Column) -> Column:
-    """Scale an array to unit length with the norm in double; zero stays zero."""
-    norm = F.sqrt(F.aggregate(arr, F.lit(0.0).cast("double"), lambda a, x: a + x.cast("double") * x.cast("double")))
+    """Scale an array to unit length with the norm in double; zero stays zero.
+
+    `arr` should be a plain column reference: the norm is evaluated inside the
+    element lambda, so an expensive expression would be recomputed per element.
+    Use `with_l2_normalized` for computed arrays.
+    """
+    norm = l2_norm(arr)
     return F.when(norm > 0, F.transform(arr, lambda x: (x.cast("double") / norm).cast("float"))).otherwise(
         F.transform(arr, lambda x: F.lit(0.0).cast("float"))
     )
 
 
+def with_l2_normalized(df: DataFrame, arr_col: str, out_col: str) -> DataFrame:
+    """df + out_col = arr_col scaled to unit length, the norm computed once per row."""
+    normed = df.withColumn("_norm", l2_norm(F.col(arr_col)))
+    scaled = F.when(
+        F.col("_norm") > 0, F.transform(F.col(arr_col), lambda x: (x.cast("double") / F.col("_norm")).cast("float"))
+    ).otherwise(F.transform(F.col(arr_col), lambda x: F.lit(0.0).cast("float")))
+    return normed.withColumn(out_col, scaled).drop("_norm")
+
+
 def hashed_embedding(df: DataFrame, id_cols: Sequence[str], text_col: str, dim: int = DEFAULT_DIM) -> DataFrame:
     """One row per input row key: id_cols + `embedding ARRAY<FLOAT>` of width dim.
 
@@ -62,7 +80,8 @@ def hashed_embedding(df: DataFrame, id_cols: Sequence[str], text_col: str, dim:
         F.sequence(F.lit(0), F.lit(dim - 1)),
         lambda i: F.coalesce(F.try_element_at(F.col("_m"), i), F.lit(0)).cast("double"),
     )
-    return entries.select(*ids, l2_normalized(dense).alias("embedding"))
+    dense_rows = entries.select(*ids, dense.alias("_dense"))
+    return with_l2_normalized(dense_rows, "_dense", "embedding").select(*ids, "embedding")
 
 
 def hashed_embedding_of_literal(spark, text: str, dim: int = DEFAULT_DIM) -> DataFrame:
