@@ -193,18 +193,26 @@ def pca3_explained_variance_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def plot_rows(points: DataFrame, labels: DataFrame | None, articles: DataFrame, id_col: str, article_col: str) -> DataFrame:
-    """x, y (first two centred components), cluster, id, title, link; unknown articles left out."""
+    """x, y (first two centred components), cluster, id, title, link; unknown articles left out.
+
+    Every point counts toward the projection; only the output drops points whose
+    article is unknown.  labels is (chunk_id, cluster) keyed by the point id.
+    """
     from noticiero.operators.meta import article_meta
     from noticiero.operators.pca import pca_projection
 
-    xy = pca_projection(points, k=2, id_col=id_col).withColumnRenamed("pc1", "x").withColumnRenamed("pc2", "y")
-    rows = xy.join(points.select(id_col, F.col(article_col).cast("bigint").alias("article_id")), id_col)
+    pts = points.select(
+        F.col(id_col).cast("string").alias("_pid"), F.col(article_col).cast("bigint").alias("_aid"), "embedding"
+    )
+    xy = pca_projection(pts, k=2, id_col="_pid").withColumnRenamed("pc1", "x").withColumnRenamed("pc2", "y")
+    rows = xy.join(pts.select("_pid", "_aid"), "_pid")
     if labels is not None:
-        rows = rows.join(labels.select(F.col("chunk_id").alias(id_col), "cluster"), id_col, "left")
+        rows = rows.join(labels.select(F.col("chunk_id").cast("string").alias("_pid"), "cluster"), "_pid", "left")
     else:
         rows = rows.withColumn("cluster", F.lit(None).cast("int"))
-    return rows.join(article_meta(articles), "article_id", "inner").select(
-        "x", "y", F.col("cluster").cast("int"), F.col(id_col).cast("string").alias("id"), "title", "link"
+    meta = article_meta(articles).withColumnRenamed("article_id", "_aid")
+    return rows.join(meta, "_aid", "inner").select(
+        "x", "y", F.col("cluster").cast("int"), F.col("_pid").alias("id"), "title", "link"
     )
 
 
@@ -234,16 +242,15 @@ def cluster_metrics_of(points: DataFrame) -> DataFrame:
             [(head["points"], head["n_clusters"], None, None, None)],
             "points bigint, n_clusters bigint, silhouette double, calinski_harabasz double, davies_bouldin double",
         )
-    key = F.lit(0).alias("_k")
-    sil = silhouette(pts).select("*", key)
-    ch = calinski_harabasz(pts).select("*", key)
-    db = davies_bouldin(pts).select("*", key)
-    return sil.join(ch, "_k").join(db, "_k").select(
-        F.lit(head["points"]).cast("bigint").alias("points"),
-        F.lit(head["n_clusters"]).cast("bigint").alias("n_clusters"),
-        "silhouette",
-        "calinski_harabasz",
-        "davies_bouldin",
+    # each score is a one-row aggregate; evaluate them one at a time so every
+    # pairwise job runs on its own and only three numbers reach the driver
+    sil = silhouette(pts).first()["silhouette"]
+    ch = calinski_harabasz(pts).first()["calinski_harabasz"]
+    db = davies_bouldin(pts).first()["davies_bouldin"]
+    pts.unpersist()
+    return spark.createDataFrame(
+        [(head["points"], head["n_clusters"], sil, ch, db)],
+        "points bigint, n_clusters bigint, silhouette double, calinski_harabasz double, davies_bouldin double",
     )
 
 
