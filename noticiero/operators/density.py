@@ -15,18 +15,18 @@ tree, with t = that edge's weight for both sides.
 
 Nearest searches are grid equi-joins: a point meets the points of the 27 cells
 around its own, with cell size r, which finds every point within r exactly.
-Points without an answer within r go to the next round with r doubled.  Each
-cell pair is handled in a cogroup task with NumPy, so no pair is emitted as a
-row.  Components use pointer jumping and min-label rounds, checkpointed.
+Points without an answer within r go to the next round with r doubled.  The
+join feeds a partial min-aggregation in the same stage, so candidate pairs are
+streamed, not stored; a dense cell is split by AQE's skew-join handling.
+Components use pointer jumping and min-label rounds, each round written to
+the shared checkpoint folder.
 """
 
 from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from noticiero.operators.sequence import number_rows
@@ -34,7 +34,6 @@ from noticiero.session import cut_lineage
 
 NOISE = -1
 MAX_ROUNDS = 200
-QUERY_CHUNK = 256
 OFFSETS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
 
 NEAREST_SCHEMA = "id string, nid string, ngrp string, d double"
@@ -48,58 +47,39 @@ def _cells(df: DataFrame, r: float) -> DataFrame:
     )
 
 
-def _nearest_kernel(qpdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:
-    """For each query: nearest candidate of another group, ties to the smaller candidate id."""
-    if len(qpdf) == 0 or len(cpdf) == 0 or "id" not in cpdf.columns:
-        return pd.DataFrame({"id": pd.Series([], dtype=object), "nid": pd.Series([], dtype=object),
-                             "ngrp": pd.Series([], dtype=object), "d": pd.Series([], dtype=float)})
-    cpdf = cpdf.drop_duplicates("id").sort_values("id", kind="mergesort")
-    qxyz = qpdf[["x", "y", "z"]].to_numpy(dtype=np.float64)
-    cxyz = cpdf[["x", "y", "z"]].to_numpy(dtype=np.float64)
-    qgrp = qpdf["grp"].to_numpy()
-    cgrp = cpdf["grp"].to_numpy()
-    cid = cpdf["id"].to_numpy()
-    out = []
-    for s in range(0, len(qxyz), QUERY_CHUNK):
-        diff = qxyz[s : s + QUERY_CHUNK, None, :] - cxyz[None, :, :]
-        d2 = np.einsum("ijk,ijk->ij", diff, diff)
-        d2[qgrp[s : s + QUERY_CHUNK, None] == cgrp[None, :]] = np.inf
-        # candidates are sorted by id, so argmin returns the smallest id among ties
-        j = np.argmin(d2, axis=1)
-        best = d2[np.arange(len(j)), j]
-        ok = np.isfinite(best)
-        out.append(pd.DataFrame({
-            "id": qpdf["id"].to_numpy()[s : s + QUERY_CHUNK][ok],
-            "nid": cid[j[ok]],
-            "ngrp": cgrp[j[ok]],
-            "d": np.sqrt(best[ok]),
-        }))
-    return pd.concat(out, ignore_index=True)
-
-
-def nearest_other(queries: DataFrame, candidates: DataFrame, r: float) -> DataFrame:
-    """id, nid, ngrp, d: each query's nearest candidate of another grp among its 27 cells.
-
-    The answer is exact whenever d <= r.  Inputs: id, x, y, z, grp.
-    """
-    q = _cells(queries, r)
-    c = _cells(candidates, r)
+def _neighbour_cells(df: DataFrame, r: float, cols: list[str]) -> DataFrame:
+    """Each row once per cell of its 3x3x3 neighbourhood (cell size r), other columns renamed col__c."""
     off = F.explode(F.array(*[F.array(F.lit(a), F.lit(b), F.lit(e)) for a, b, e in OFFSETS]))
-    c = c.withColumn("_o", off).select(
+    return _cells(df, r).withColumn("_o", off).select(
         (F.col("cx") + F.col("_o")[0]).alias("cx"),
         (F.col("cy") + F.col("_o")[1]).alias("cy"),
         (F.col("cz") + F.col("_o")[2]).alias("cz"),
-        F.col("id").alias("id__c"), F.col("x").alias("x__c"), F.col("y").alias("y__c"),
-        F.col("z").alias("z__c"), F.col("grp").alias("grp__c"),
+        *[F.col(c).alias(f"{c}__c") for c in cols],
     )
-    c = c.join(q.select("cx", "cy", "cz").distinct(), ["cx", "cy", "cz"], "left_semi")
 
-    def run(key, qpdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:
-        cpdf = cpdf.rename(columns=lambda x: x[:-3] if x.endswith("__c") else x)
-        return _nearest_kernel(qpdf, cpdf)
 
-    qs = q.select("cx", "cy", "cz", "id", "x", "y", "z", "grp")
-    return qs.groupBy("cx", "cy", "cz").cogroup(c.groupBy("cx", "cy", "cz")).applyInPandas(run, NEAREST_SCHEMA)
+def _distance(prefix: str = "") -> Column:
+    dx = F.col("x") - F.col(f"x{prefix}")
+    dy = F.col("y") - F.col(f"y{prefix}")
+    dz = F.col("z") - F.col(f"z{prefix}")
+    return F.sqrt(dx * dx + dy * dy + dz * dz)
+
+
+def nearest_other(queries: DataFrame, candidates: DataFrame, r: float) -> DataFrame:
+    """id, nid, ngrp, d: each query's nearest candidate of another grp among its 27 cells.
+
+    The answer is exact whenever d <= r.  Inputs: id, x, y, z, grp.  The cell
+    equi-join feeds the partial aggregation directly, so candidate pairs stream
+    through the join and are never stored; ties go to the smaller candidate id.
+    """
+    q = _cells(queries, r).select("cx", "cy", "cz", "id", "x", "y", "z", "grp")
+    c = _neighbour_cells(candidates, r, ["id", "x", "y", "z", "grp"])
+    c = c.join(q.select("cx", "cy", "cz").distinct(), ["cx", "cy", "cz"], "left_semi")
+    pairs = q.join(c, ["cx", "cy", "cz"]).filter(F.col("grp") != F.col("grp__c"))
+    best = pairs.groupBy("id").agg(
+        F.min(F.struct(_distance("__c").alias("d"), F.col("id__c").alias("nid"), F.col("grp__c").alias("ngrp"))).alias("b")
+    )
+    return best.select("id", "b.nid", "b.ngrp", "b.d")
 
 
 def initial_radius(n: int) -> float:
@@ -174,38 +154,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _pairs_within(points: DataFrame, eps: float) -> DataFrame:
     """Distinct (a, b) grp pairs with a point pair at distance <= eps, a < b."""
-    q = _cells(points, eps)
-    off = F.explode(F.array(*[F.array(F.lit(a), F.lit(b), F.lit(e)) for a, b, e in OFFSETS]))
-    c = q.withColumn("_o", off).select(
-        (F.col("cx") + F.col("_o")[0]).alias("cx"),
-        (F.col("cy") + F.col("_o")[1]).alias("cy"),
-        (F.col("cz") + F.col("_o")[2]).alias("cz"),
-        F.col("x").alias("x__c"), F.col("y").alias("y__c"), F.col("z").alias("z__c"), F.col("grp").alias("grp__c"),
-    )
-    # only cells that hold a query point make a task
+    q = _cells(points, eps).select("cx", "cy", "cz", "x", "y", "z", "grp")
+    c = _neighbour_cells(points, eps, ["x", "y", "z", "grp"])
     c = c.join(q.select("cx", "cy", "cz").distinct(), ["cx", "cy", "cz"], "left_semi")
-
-    def run(key, qpdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"a": pd.Series([], dtype=object), "b": pd.Series([], dtype=object)})
-        if len(qpdf) == 0 or len(cpdf) == 0:
-            return empty
-        qx = qpdf[["x", "y", "z"]].to_numpy(dtype=np.float64)
-        cx = cpdf[["x__c", "y__c", "z__c"]].to_numpy(dtype=np.float64)
-        qg, cg = qpdf["grp"].to_numpy(), cpdf["grp__c"].to_numpy()
-        parts = []
-        for s in range(0, len(qx), QUERY_CHUNK):
-            diff = qx[s : s + QUERY_CHUNK, None, :] - cx[None, :, :]
-            d2 = np.einsum("ijk,ijk->ij", diff, diff)
-            rows, cols = np.nonzero(d2 <= eps * eps)
-            a, b = qg[s : s + QUERY_CHUNK][rows], cg[cols]
-            keep = a < b
-            if keep.any():
-                parts.append(pd.DataFrame({"a": a[keep], "b": b[keep]}).drop_duplicates())
-        return pd.concat(parts, ignore_index=True).drop_duplicates() if parts else empty
-
-    qs = q.select("cx", "cy", "cz", "x", "y", "z", "grp")
-    pairs = qs.groupBy("cx", "cy", "cz").cogroup(c.groupBy("cx", "cy", "cz")).applyInPandas(run, "a string, b string")
-    return pairs.distinct()
+    pairs = q.join(c, ["cx", "cy", "cz"]).filter((F.col("grp") < F.col("grp__c")) & (_distance("__c") <= eps))
+    return pairs.select(F.col("grp").alias("a"), F.col("grp__c").alias("b")).distinct()
 
 
 def _heaviest_split(points: DataFrame, trees: DataFrame, n: int) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,9 +52,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize df in the shared checkpoint folder and return it with a short lineage.
+    """Write df as a Parquet table in the shared checkpoint folder and read it back.
 
-    A reliable checkpoint survives the loss of executors, unlike a local one.
+    The plan runs once; the returned DataFrame starts from the written files, so
+    its lineage is short and a lost executor re-reads them instead of
+    recomputing earlier rounds.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark), "tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
