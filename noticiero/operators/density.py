@@ -34,6 +34,10 @@ from noticiero.session import cut_lineage
 
 NOISE = -1
 MAX_ROUNDS = 200
+# Largest cell occupancy of the first grid, and the limits of its refinement.
+CELL_CAP = 2048
+MAX_SHRINK = 12
+MIN_RADIUS = 1e-9
 OFFSETS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
 
 NEAREST_SCHEMA = "id string, nid string, ngrp string, d double"
@@ -87,6 +91,24 @@ def initial_radius(n: int) -> float:
     return min(2.0, max(1e-4, math.sqrt(4.0 * math.pi * 8.0 / max(n, 1))))
 
 
+def bounded_radius(points: DataFrame, n: int, cell_cap: int | None = None) -> float:
+    """The starting cell size, shrunk until no cell holds more than cell_cap points.
+
+    The cell join costs the square of a cell's occupancy, so a dense region
+    (one topic holding a large share of all points) starts on a finer grid;
+    points there find their neighbours early and the doubling rounds take the
+    sparse rest.  Each check is one count per cell (partial aggregation).
+    """
+    cell_cap = CELL_CAP if cell_cap is None else cell_cap
+    r = initial_radius(n)
+    for _ in range(MAX_SHRINK):
+        top = _cells(points, r).groupBy("cx", "cy", "cz").count().agg(F.max("count")).first()[0]
+        if top is None or top <= cell_cap or r <= MIN_RADIUS:
+            break
+        r = max(MIN_RADIUS, r * (cell_cap / top) ** 0.5)
+    return r
+
+
 def nearest_with_doubling(points: DataFrame, n: int, done_by_group: bool = False) -> DataFrame:
     """id, nid, ngrp, d: exact nearest point of another grp for every point that has one.
 
@@ -95,7 +117,7 @@ def nearest_with_doubling(points: DataFrame, n: int, done_by_group: bool = False
     points of a finished group get no row.
     """
     pts = cut_lineage(points.select("id", "x", "y", "z", "grp"))
-    r = initial_radius(n)
+    r = bounded_radius(pts, n)
     found: DataFrame | None = None
     pending = pts
     for _ in range(MAX_ROUNDS):

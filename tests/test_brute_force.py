@@ -200,3 +200,21 @@ def test_report_lines_are_numbered_blocks(spark, sf):
     for r in rows:
         assert r["value"] == f"--- ARTÍCULO {r['i']} ---\n{r['text']}\n\n"
         assert r["text"] != ""
+
+
+def test_density_clustering_with_a_dense_region(spark, monkeypatch):
+    # made-up points: most of them in one tight ball, the rest spread on the sphere,
+    # with a small cell cap so the first grid must be refined
+    from noticiero.operators import density
+
+    rng = np.random.default_rng(7)
+    ball = np.array([0.6, 0.8, 0.0]) + rng.normal(scale=0.003, size=(300, 3))
+    spread = rng.normal(size=(60, 3))
+    xyz = np.vstack([ball, spread])
+    xyz /= np.linalg.norm(xyz, axis=1, keepdims=True)
+    ids = [f"q{i:04d}" for i in range(len(xyz))]
+    monkeypatch.setattr(density, "CELL_CAP", 16)
+    df = spark.createDataFrame([(i, *map(float, p)) for i, p in zip(ids, xyz)], "id string, x double, y double, z double")
+    assert density.bounded_radius(df, len(ids)) < density.initial_radius(len(ids))
+    got = {r["id"]: r["cluster"] for r in density.leaf_clusters(df, 0.02).collect()}
+    assert same_partition(got, leaf_clusters_brute(ids, xyz, 0.02))
