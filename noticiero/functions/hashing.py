@@ -22,14 +22,27 @@ from noticiero.functions.text import tokens
 DEFAULT_DIM = 256
 
 
+def token_hash_value(token: Column) -> Column:
+    """The first 9 hex digits of md5(token) as a number (md5 is computed once)."""
+    return F.conv(F.substring(F.md5(token), 1, 9), 16, 10).cast("bigint")
+
+
 def token_bucket(token: Column, dim: int = DEFAULT_DIM) -> Column:
-    h = F.md5(token)
-    return F.pmod(F.conv(F.substring(h, 1, 8), 16, 10).cast("bigint"), F.lit(dim)).cast("int")
+    """(first 8 hex digits of md5) mod dim."""
+    return bucket_of(token_hash_value(token), dim)
 
 
 def token_sign(token: Column) -> Column:
-    digit = F.conv(F.substring(F.md5(token), 9, 1), 16, 10).cast("int")
-    return F.when(F.pmod(digit, F.lit(2)) == 0, F.lit(1)).otherwise(F.lit(-1))
+    """+1 when the 9th hex digit of md5 is even, else -1."""
+    return sign_of(token_hash_value(token))
+
+
+def bucket_of(value9: Column, dim: int = DEFAULT_DIM) -> Column:
+    return F.pmod(F.shiftright(value9, 4), F.lit(dim)).cast("int")
+
+
+def sign_of(value9: Column) -> Column:
+    return F.when(value9.bitwiseAND(F.lit(1)) == 0, F.lit(1)).otherwise(F.lit(-1))
 
 
 def l2_norm(arr: Column) -> Column:
@@ -66,8 +79,9 @@ def hashed_embedding(df: DataFrame, id_cols: Sequence[str], text_col: str, dim:
     ids = list(id_cols)
     exploded = df.select(*ids, F.explode_outer(tokens(F.col(text_col))).alias("_tok"))
     per_bucket = (
-        exploded.withColumn("_bucket", token_bucket(F.col("_tok"), dim))
-        .withColumn("_sign", F.when(F.col("_tok").isNotNull(), token_sign(F.col("_tok"))))
+        exploded.withColumn("_h", token_hash_value(F.col("_tok")))
+        .withColumn("_bucket", bucket_of(F.col("_h"), dim))
+        .withColumn("_sign", F.when(F.col("_tok").isNotNull(), sign_of(F.col("_h"))))
         .groupBy(*ids, "_bucket")
         .agg(F.sum("_sign").alias("_value"))
     )

@@ -51,6 +51,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     )
 
 
+def write_checkpoint_table(df: DataFrame) -> str:
+    """Write df as a Parquet table in a new folder of the shared checkpoint folder; return its path."""
+    path = os.path.join(checkpoint_dir(df.sparkSession), "tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return path
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write df as a Parquet table in the shared checkpoint folder and read it back.
 
@@ -58,7 +65,4 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     its lineage is short and a lost executor re-reads them instead of
     recomputing earlier rounds.
     """
-    spark = df.sparkSession
-    path = os.path.join(checkpoint_dir(spark), "tables", uuid.uuid4().hex)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.parquet(write_checkpoint_table(df))
