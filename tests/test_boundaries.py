@@ -161,3 +161,28 @@ def test_summary_short_text_comes_back_whole(spark):
     words = len(got[4].split())
     assert 0 < words <= 200
     assert math.isclose(len(got[4].split(". ")), len(set(got[4].split(". "))))
+
+
+def test_article_records_round_trip_with_nested_chunks(spark, scratch):
+    from noticiero.sources.article_records import (
+        explode_chunks,
+        nest_chunks,
+        read_article_records,
+        record_key,
+        write_article_records,
+    )
+
+    long = sentence(450)
+    arts = articles(spark, [(1, "Título ñ", " ".join([long] * 3)), (2, "Sin chunks", "corto"), (3, None, None)])
+    chunks = T.chunk_articles_sentences(arts)
+    nested = nest_chunks(arts, chunks)
+    path = str(scratch / "records")
+    write_article_records(nested, path)
+    back = read_article_records(spark, path)
+    exploded = {(r["article_key"], r["pos"], r["chunk_id"], r["texto"]) for r in explode_chunks(back).collect()}
+    expected = {(str(r["article_id"]), r["pos"], r["chunk_id"], r["texto"]) for r in chunks.collect()}
+    assert {(a, c, t) for a, _, c, t in exploded} == {(a, c, t) for a, _, c, t in expected}
+    titles = {r["id"]: r["title"] for r in back.collect()}
+    assert titles == {"1": "Título ñ", "2": "Sin chunks", "3": None}
+    keys = spark.createDataFrame([(None, 7), ("42", 0)], "id string, pos int").select(record_key(F.col("id"), F.col("pos")).alias("k"))
+    assert [r["k"] for r in keys.collect()] == ["art_007", "42"]
