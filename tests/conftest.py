@@ -24,8 +24,11 @@ def data_dir() -> Path:
 def spark():
     from pyspark.sql import SparkSession
 
-    repo = str(Path(__file__).resolve().parent.parent)
-    os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [repo, os.environ.get("PYTHONPATH", "")] if p)
+    here = Path(__file__).resolve().parent
+    # Python workers import the library and the test helpers from these folders
+    os.environ["PYTHONPATH"] = os.pathsep.join(
+        p for p in [str(here.parent), str(here), os.environ.get("PYTHONPATH", "")] if p
+    )
     session = (
         SparkSession.builder.master("local[*]")
         .appName("noticiero-tests")
