@@ -186,3 +186,22 @@ def test_article_records_round_trip_with_nested_chunks(spark, scratch):
     assert titles == {"1": "Título ñ", "2": "Sin chunks", "3": None}
     keys = spark.createDataFrame([(None, 7), ("42", 0)], "id string, pos int").select(record_key(F.col("id"), F.col("pos")).alias("k"))
     assert [r["k"] for r in keys.collect()] == ["art_007", "42"]
+
+
+def test_long_member_form_equals_rebuilt_clusters(spark, data_dir):
+    from noticiero.plans.rewrite import cluster_members_long, rebuild_clusters
+    from noticiero.sources.tables import read_table
+
+    root = str(data_dir / "odd")
+    labels = L.current_cluster_labels(read_table(spark, root, "chunk_clusters"))
+    chunks = T.chunk_articles_sentences(read_table(spark, root, "news_articles"))
+    wide = {r["cluster_id"]: (list(r["articulos_incluidos"]), r["texto"]) for r in rebuild_clusters(labels, chunks).collect()}
+    long_rows = {}
+    for r in cluster_members_long(labels, chunks).collect():
+        long_rows.setdefault(r["cluster_id"], []).append((r["ord"], r["chunk_id"], r["texto"]))
+    assert set(wide) == set(long_rows)
+    for c, members in long_rows.items():
+        members.sort()
+        assert [m[0] for m in members] == list(range(len(members)))
+        assert [m[1] for m in members] == wide[c][0]
+        assert "\n".join(m[2] for m in members) == wide[c][1]
