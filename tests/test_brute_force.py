@@ -123,11 +123,14 @@ def test_chunk_clustering_equals_all_pairs_rule(spark, sf):
         [("a", (1.0, 0.0, 0.0)), ("b", (0.0, 1.0, 0.0))],
         [("a", (0.0, 0.0, 0.0)), ("b", (0.0, 0.0, 0.1)), ("c", (0.0, 0.0, 0.3)), ("d", (0.0, 0.0, 0.6))],
         [("a", (0.0, 0.0, 0.0)), ("b", (0.0, 0.0, 0.01)), ("c", (1.0, 0.0, 0.0)), ("d", (1.0, 0.0, 0.01))],
+        [("a", (1.0, 0.0, 0.0)), ("b", (1.0, 0.0, 0.0)), ("c", (1.0, 0.0, 0.0))],
+        [("a", (1.0, 0.0, 0.0)), ("b", (1.0, 0.0, 0.0)), ("c", (0.0, 1.0, 0.0)), ("d", (0.0, 1.0, 0.0)), ("e", (0.0, 0.0, 0.0))],
         [("p%02d" % i, (float(np.cos(i / 7.0)), float(np.sin(i / 7.0)), 0.001 * (i % 3))) for i in range(30)],
     ],
 )
 def test_density_clustering_small_sets(spark, points):
-    # made-up 3-D points: empty, one point, two far points, a chain, two tight pairs, an arc
+    # made-up 3-D points: empty, one point, two far points, a chain, two tight pairs,
+    # all equal, two pairs of equal points and a zero point, an arc
     from noticiero.operators.density import leaf_clusters
 
     df = spark.createDataFrame([(i, *p) for i, p in points], "id string, x double, y double, z double")
