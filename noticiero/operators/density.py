@@ -121,14 +121,14 @@ def nearest_with_doubling(points: DataFrame, n: int, done_by_group: bool = False
     found: DataFrame | None = None
     pending = pts
     for _ in range(MAX_ROUNDS):
-        near = cut_lineage(nearest_other(pending, pts, r))
-        exact = near.filter(F.col("d") <= r)
+        exact = cut_lineage(nearest_other(pending, pts, r)).filter(F.col("d") <= r)
         found = exact if found is None else found.unionByName(exact)
+        # the unanswered points (or groups) are derived from the written answers
         if done_by_group:
-            done = exact.join(pts.select("id", "grp"), "id").select("grp").distinct()
-            pending = cut_lineage(pending.join(done, "grp", "left_anti"))
+            done = found.join(pts.select("id", "grp"), "id").select("grp").distinct()
+            pending = pts.join(done, "grp", "left_anti")
         else:
-            pending = cut_lineage(pending.join(exact.select("id"), "id", "left_anti"))
+            pending = pts.join(found.select("id"), "id", "left_anti")
         if r >= 4.0 or pending.isEmpty():
             break
         r *= 2.0
@@ -161,15 +161,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         via = both.join(label.select(F.col("id").alias("v"), F.col("comp").alias("lv")), "v").groupBy(
             F.col("u").alias("id")
         ).agg(F.min("lv").alias("m"))
-        step = label.join(via, "id", "left").select("id", F.least(F.col("comp"), F.coalesce(F.col("m"), F.col("comp"))).alias("comp"))
-        # shortcut: take the label of the label
-        hop = step.alias("s").join(step.alias("t"), F.col("s.comp") == F.col("t.id"), "left").select(
-            F.col("s.id").alias("id"), F.least(F.col("s.comp"), F.coalesce(F.col("t.comp"), F.col("s.comp"))).alias("comp")
+        step = label.join(via, "id", "left").select(
+            "id", F.col("comp").alias("old"), F.least(F.col("comp"), F.coalesce(F.col("m"), F.col("comp"))).alias("c1")
         )
-        new = cut_lineage(hop)
-        changed = new.join(label.withColumnRenamed("comp", "old"), "id").filter(F.col("comp") != F.col("old"))
-        label = new
-        if changed.isEmpty():
+        # shortcut: take the label of the label; the change flag rides along
+        hop = step.alias("s").join(step.alias("t"), F.col("s.c1") == F.col("t.id"), "left").select(
+            F.col("s.id").alias("id"),
+            F.least(F.col("s.c1"), F.coalesce(F.col("t.c1"), F.col("s.c1"))).alias("comp"),
+            F.col("s.old").alias("old"),
+        )
+        new = cut_lineage(hop.withColumn("_chg", F.col("comp") != F.col("old")).drop("old"))
+        label = new.select("id", "comp")
+        if new.filter("_chg").isEmpty():
             return label
     raise RuntimeError("components did not settle")
 
