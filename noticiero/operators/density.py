@@ -230,7 +230,6 @@ def leaf_clusters(points: DataFrame, epsilon: float = 0.02) -> DataFrame:
         raise ValueError("epsilon must be >= 0")
     pts = cut_lineage(points.select(F.col("id").cast("string").alias("id"), "x", "y", "z"))
     n = pts.count()
-    spark = points.sparkSession
     if n < 2:
         return pts.select("id", F.lit(NOISE).cast("int").alias("cluster"))
     # 1. nearest neighbour of every point
@@ -272,7 +271,6 @@ def leaf_clusters(points: DataFrame, epsilon: float = 0.02) -> DataFrame:
     firsts = inside.filter("_in").groupBy("grp").agg(F.min("id").alias("_first"))
     numbered = number_rows(firsts, ["_first"], "_label", start=0)
     labelled = inside.join(numbered.select("grp", "_label"), "grp", "left")
-    _ = spark
     return labelled.select(
         "id", F.when(F.col("_in"), F.col("_label")).otherwise(F.lit(NOISE)).cast("int").alias("cluster")
     )

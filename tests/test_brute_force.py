@@ -19,7 +19,6 @@ from brute_force import leaf_clusters_brute, same_partition
 from noticiero.plans import catalog, clustering, rewrite
 from noticiero.sources.tables import read_table
 
-TOKEN_SPLIT = re.compile(r"[^\w]+|_+")
 
 
 def py_tokens(text: str) -> list[str]:
