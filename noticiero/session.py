@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +29,31 @@ def local_session(app_name: str = "noticiero", cores: str = "*", shuffle_partiti
     )
 
 
+_SHIPPED: set[int] = set()
+
+
+def ship_package_locally(spark: SparkSession) -> None:
+    """In a local session, make this package importable by the Python workers.
+
+    Executors of a cluster get the package the usual way (--py-files or an
+    installed wheel).  A local session started from a script that only put the
+    package on sys.path would leave its workers unable to unpickle pandas
+    functions, so the package folder is zipped once per session and added with
+    addPyFile.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local") or id(sc) in _SHIPPED:
+        return
+    package = Path(__file__).resolve().parent
+    target = Path(tempfile.mkdtemp(prefix="noticiero-code-")) / "noticiero.zip"
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for f in sorted(package.rglob("*")):
+            if f.is_file() and "__pycache__" not in f.parts:
+                zf.write(f, Path(package.name) / f.relative_to(package))
+    sc.addPyFile(str(target))
+    _SHIPPED.add(id(sc))
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster (spark.checkpoint.dir).
 

@@ -11,6 +11,8 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from noticiero.session import ship_package_locally
+
 
 class MissingInputError(FileNotFoundError):
     """A stage input (table or folder) does not exist."""
@@ -26,6 +28,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     Raises MissingInputError naming the table when it is absent.  Spark resolves
     the path while building the DataFrame, so this happens before any job runs.
     """
+    ship_package_locally(spark)
     path = table_path(root, name)
     try:
         return spark.read.parquet(path)
