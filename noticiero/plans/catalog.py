@@ -192,19 +192,27 @@ def pca3_explained_variance_tables(spark: SparkSession, root: str) -> DataFrame:
     return explained_variance(current_vectors(spark, root), k=3)
 
 
-def plot_rows(points: DataFrame, labels: DataFrame | None, articles: DataFrame, id_col: str, article_col: str) -> DataFrame:
+def plot_rows(
+    points: DataFrame, labels: DataFrame | None, articles: DataFrame, id_col: str, article_col: str, comps=None
+) -> DataFrame:
     """x, y (first two centred components), cluster, id, title, link; unknown articles left out.
 
     Every point counts toward the projection; only the output drops points whose
     article is unknown.  labels is (chunk_id, cluster) keyed by the point id.
+    comps reuses components already fitted on the same points (their first two
+    are the two-component fit, with the same sign rule).
     """
     from noticiero.operators.meta import article_meta
-    from noticiero.operators.pca import pca_projection
+    from noticiero.operators.pca import Components, pca_projection, project
 
     pts = points.select(
         F.col(id_col).cast("string").alias("_pid"), F.col(article_col).cast("bigint").alias("_aid"), "embedding"
     )
-    xy = pca_projection(pts, k=2, id_col="_pid").withColumnRenamed("pc1", "x").withColumnRenamed("pc2", "y")
+    if comps is None:
+        xy = pca_projection(pts, k=2, id_col="_pid").withColumnRenamed("pc1", "x").withColumnRenamed("pc2", "y")
+    else:
+        two = Components(comps.mean, comps.loadings[:, :2], comps.ratios[:2], comps.points)
+        xy = project(pts, two, "_pid", ["x", "y"])
     rows = xy.join(pts.select("_pid", "_aid"), "_pid")
     if labels is not None:
         rows = rows.join(labels.select(F.col("chunk_id").cast("string").alias("_pid"), "cluster"), "_pid", "left")

@@ -220,3 +220,23 @@ def test_density_clustering_with_a_dense_region(spark, monkeypatch):
     assert density.bounded_radius(df, len(ids)) < density.initial_radius(len(ids))
     got = {r["id"]: r["cluster"] for r in density.leaf_clusters(df, 0.02).collect()}
     assert same_partition(got, leaf_clusters_brute(ids, xyz, 0.02))
+
+
+def test_summary_plot_coordinates_match_numpy(spark, sf):
+    from noticiero.sources.tables import read_tables
+
+    na, su = read_tables(spark, sf, "news_articles", "article_summaries")
+    got = clustering.cluster_summary_vectors(na, su).toPandas().set_index("id")
+    vecs = catalog.summary_vectors(na, su).toPandas()
+    x = np.stack([np.asarray(v, dtype=float) for v in vecs["embedding"]])
+    xc = x - x.mean(axis=0)
+    _, _, vt = np.linalg.svd(xc, full_matrices=False)
+    comps = vt[:2].T
+    for j in range(2):
+        if comps[np.argmax(np.abs(comps[:, j])), j] < 0:
+            comps[:, j] *= -1
+    expected = dict(zip(vecs["article_id"].astype(str), map(tuple, xc @ comps)))
+    assert set(got.index) == set(expected)
+    for i in got.index:
+        assert abs(got.loc[i, "x"] - expected[i][0]) < 1e-6 and abs(got.loc[i, "y"] - expected[i][1]) < 1e-6
+    assert (got["cluster"] >= -1).all()
