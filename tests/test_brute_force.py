@@ -240,3 +240,18 @@ def test_summary_plot_coordinates_match_numpy(spark, sf):
     for i in got.index:
         assert abs(got.loc[i, "x"] - expected[i][0]) < 1e-6 and abs(got.loc[i, "y"] - expected[i][1]) < 1e-6
     assert (got["cluster"] >= -1).all()
+
+
+def test_near_duplicates_from_lsh_candidates(spark, sf):
+    from noticiero.functions.hashing import hashed_embedding
+    from noticiero.operators.grouping import near_duplicate_groups
+
+    arts = read_table(spark, sf, "news_articles").select(
+        F.col("article_id").alias("key"), F.coalesce(F.col("text"), F.lit("")).alias("text")
+    )
+    vecs = hashed_embedding(arts, ["key"], "text")
+    exact = {r["key"]: r["leader"] for r in near_duplicate_groups(vecs, 0.95).collect()}
+    approx = {r["key"]: r["leader"] for r in near_duplicate_groups(vecs, 0.95, candidates="lsh").collect()}
+    assert set(approx) == set(exact)
+    agree = sum(exact[k] == approx[k] for k in exact) / len(exact)
+    assert agree >= 0.99
