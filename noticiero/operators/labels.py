@@ -28,14 +28,21 @@ def invalid_chunk_ids(parsed: DataFrame) -> DataFrame:
     return parsed.filter(~F.col("valid")).select("chunk_id")
 
 
-def current_cluster_labels(chunk_clusters: DataFrame) -> DataFrame:
-    """chunk_id, cluster, run_id, valid: one row per distinct chunk id."""
-    best = chunk_clusters.groupBy("chunk_id").agg(F.max(F.struct("assigned_ts", "cluster", "run_id")).alias("w"))
+def current_cluster_labels(chunk_clusters: DataFrame, with_run: bool = True) -> DataFrame:
+    """chunk_id, cluster, run_id, valid, article_id, pos: one row per distinct chunk id.
+
+    The latest assigned_ts wins, ties to the larger cluster.  With with_run
+    False, run_id is left out of the aggregation (and so out of the scan) and
+    comes back null.
+    """
+    fields = ["assigned_ts", "cluster"] + (["run_id"] if with_run else [])
+    best = chunk_clusters.groupBy("chunk_id").agg(F.max(F.struct(*fields)).alias("w"))
     p = parse_chunk_id(F.col("chunk_id"))
+    run_id = F.col("w.run_id") if with_run else F.lit(None)
     return best.select(
         "chunk_id",
         F.col("w.cluster").cast("int").alias("cluster"),
-        F.col("w.run_id").cast("bigint").alias("run_id"),
+        run_id.cast("bigint").alias("run_id"),
         p["valid"].alias("valid"),
         p["article_id"].alias("article_id"),
         p["pos"].alias("pos"),

@@ -43,12 +43,12 @@ def export_articles_json_tables(spark: SparkSession, root: str) -> DataFrame:
 # --- cluster labels ---------------------------------------------------------
 
 
-def current_labels(spark: SparkSession, root: str) -> DataFrame:
-    return L.current_cluster_labels(read_table(spark, root, "chunk_clusters"))
+def current_labels(spark: SparkSession, root: str, with_run: bool = False) -> DataFrame:
+    return L.current_cluster_labels(read_table(spark, root, "chunk_clusters"), with_run)
 
 
 def current_cluster_labels_tables(spark: SparkSession, root: str) -> DataFrame:
-    return current_labels(spark, root).select("chunk_id", "cluster", "run_id", "valid")
+    return current_labels(spark, root, with_run=True).select("chunk_id", "cluster", "run_id", "valid")
 
 
 def parse_chunk_ids_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -122,7 +122,7 @@ def parse_chunk_replies_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def unify_fragments_tables(spark: SparkSession, root: str) -> DataFrame:
     cc, na = read_tables(spark, root, "chunk_clusters", "news_articles")
-    return T.unify_fragments(L.current_cluster_labels(cc), T.chunk_articles_sentences(na))
+    return T.unify_fragments(L.current_cluster_labels(cc, with_run=False), T.chunk_articles_sentences(na))
 
 
 def summarize_articles_tables(spark: SparkSession, root: str) -> DataFrame:
