@@ -145,7 +145,7 @@ def score_documents(measured: DataFrame, model: BoostedTrees, threshold: float =
             new = [pa.array(p), pa.array((p >= threshold).astype(np.int32))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *new], [*kept, "score", "predicted"])
 
-    schema = measured.select(*kept).schema.add("score", "double").add("predicted", "int")
+    schema = measured.select(*kept).schema.add("score", "double").add("predicted", "integer")
     return measured.select(*kept, "stats").mapInArrow(score, schema)
 
 
