@@ -103,7 +103,7 @@ def language_references(rows: DataFrame, least_share: float = 0.01) -> DataFrame
     return means.filter(F.col("docs") >= least_share * total).agg(F.collect_list(F.struct("chars", "words")).alias("refs"))
 
 
-def judge_documents(docs: DataFrame, most_chars: float = 0.2, most_words: float = 0.35, sure_words: int = 100) -> DataFrame:
+def judge_documents(docs: DataFrame, most_chars: float = 0.25, most_words: float = 0.35, sure_words: int = 100) -> DataFrame:
     """doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept, char_distance, word_distance.
 
     docs: doc_id, text, lang.  base_failed: fewer than 50 words, or more than half
