@@ -20,7 +20,7 @@ def parse_chunk_id(col: Column) -> Column:
     parts = F.split(col, "_p", -1)
     first = F.try_element_at(parts, F.lit(1))
     second = F.try_element_at(parts, F.lit(2))
-    digits = "^[0-9]+$"
+    digits = r"^[0-9]+\z"
     valid = (
         (F.size(parts) == 2)
         & first.rlike(digits)

@@ -130,9 +130,9 @@ def nearest_with_doubling(points: DataFrame, n: int, done_by_group: bool = False
         else:
             pending = pts.join(found.select("id"), "id", "left_anti")
         if r >= 4.0 or pending.isEmpty():
-            break
+            return found
         r *= 2.0
-    return found
+    raise RuntimeError("nearest neighbours did not settle")
 
 
 def pointer_roots(parent: DataFrame) -> DataFrame:
@@ -210,7 +210,7 @@ def _heaviest_split(points: DataFrame, trees: DataFrame, n: int) -> DataFrame:
         edges = cut_lineage(edges)
         chosen = edges if chosen is None else cut_lineage(chosen.unionByName(edges))
         merged = connected_components(comp.select(F.col("comp").alias("id")).distinct(), edges.select("a", "b"))
-        comp = cut_lineage(comp.join(merged.withColumnRenamed("id", "comp").withColumnRenamed("comp", "new"), "comp")
+        comp = cut_lineage(comp.join(merged.select(F.col("id").alias("comp"), F.col("comp").alias("new")), "comp")
                            .select("id", F.col("new").alias("comp")))
         if comp.select("comp").distinct().count() <= 1:
             break
