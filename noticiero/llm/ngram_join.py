@@ -10,11 +10,12 @@ class are indexed instead.  So a passage that thousands of documents quote
 brings no candidates unless it makes up most of a document.
 
 Candidates are checked against an upper bound of their overlap, then on their
-texts.  Only the connected classes are needed, so large groups of near copies
-are not compared pair by pair: each key of frequent tokens first compares one
-document with the others.  What then lies outside the largest class of a key
-is compared with the other classes by the overlap bound, in blocks: first the
-likeliest pairs, then all that are still open.
+texts.  Only the connected classes are needed, so groups of near copies are not
+compared pair by pair.  Two short steps compare each document with one other for
+a few of its keys, which joins most near copies.  The last step uses all keys
+and compares only documents that are still in different classes: those of
+a rare token with each other, and for a key of frequent tokens what lies
+outside its largest class with the rest, in blocks.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noticiero.llm.hot_keys import join_counted
@@ -38,6 +39,7 @@ _PRINT_BITS = 48  # of a shingle's hash, for counting
 _SLOT_BITS = 26  # size of the table of frequent shingles: 8 MB for any input
 _BINS = 256  # of the overlap bound
 _SMALL_SET = 24
+_SKETCH = 8  # keys of each kind that look for likely pairs
 _BAND = 1.34  # linked sets differ in size by less than this factor
 
 
@@ -165,22 +167,25 @@ def _pair_batch(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
 
 
 def _rare_pairs(keys: DataFrame, percent: int, frequent: int) -> DataFrame:
-    """a, b: documents that share a key of rare tokens and may be similar by size.
+    """a, b: documents of different classes that share a rare token and may be similar by size.
 
-    A rare token is in fewer than `frequent` documents, so its pairs are few.
+    keys: key, doc_id, n, comp, first (the document's smallest key).  A rare token
+    is in fewer than `frequent` documents, so its pairs are few.  Documents with
+    the same smallest key meet there and not at their other keys.
     """
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (table := _table(batches)) is None:
             return
-        key, doc, n = (table.column(i).to_numpy() for i in range(3))
+        key, doc, n, comp, first = (table.column(i).to_numpy() for i in range(5))
         a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for step in range(1, frequent):
             same = key[step:] == key[:-step]
             if not same.any():
                 break
             small, large = np.minimum(n[step:], n[:-step]), np.maximum(n[step:], n[:-step])
-            keep = same & (100 * small >= percent * large)
+            keep = same & (comp[step:] != comp[:-step]) & (100 * small >= percent * large)
+            keep &= (first[step:] != first[:-step]) | (key[step:] == first[step:])
             a.append(doc[:-step][keep])
             b.append(doc[step:][keep])
         yield _pair_batch(np.concatenate(a), np.concatenate(b))
@@ -188,12 +193,19 @@ def _rare_pairs(keys: DataFrame, percent: int, frequent: int) -> DataFrame:
     return keys.repartition("key").mapInArrow(pairs, "a long, b long")
 
 
-def _pivot_pairs(keys: DataFrame, percent: int) -> DataFrame:
-    """a, b: in each key of frequent tokens, one document with each of the others."""
-    order = F.xxhash64("doc_id")
-    pivots = keys.groupBy("key").agg(F.min(F.struct(order.alias("h"), F.col("doc_id").alias("p"), F.col("n").alias("m"))).alias("x"), F.count(F.lit(1)).alias("rows"))
-    pairs = join_counted(keys, cut_lineage(pivots.filter("rows > 1").select("key", "x.p", "x.m", "rows")), "key", "rows")
-    pairs = pairs.filter(f"doc_id != p AND 100 * least(n, m) >= {percent} * greatest(n, m)")
+def _likely_pairs(named: DataFrame, few: Column, percent: int) -> DataFrame:
+    """a, b: for each of a document's `few` keys, the document with one other that has the key.
+
+    named: n, doc_id, comp and the columns of `few`.  Near copies have most of
+    their smallest keys in common.  The other document is drawn anew for each
+    key, so that even loosely similar groups hang together.  Pairs within a
+    class are left out.
+    """
+    keys = cut_lineage(named.select(F.explode(few).alias("key"), "doc_id", "n", "comp"))
+    drawn = F.min(F.struct(F.xxhash64("key", "doc_id").alias("h"), F.col("doc_id").alias("p"), F.col("n").alias("m"), F.col("comp").alias("c")))
+    pivots = keys.groupBy("key").agg(drawn.alias("x"), F.count(F.lit(1)).alias("rows"))
+    pairs = join_counted(keys, cut_lineage(pivots.filter("rows > 1").select("key", "x.p", "x.m", "x.c", "rows")), "key", "rows")
+    pairs = pairs.filter(f"doc_id != p AND comp != c AND 100 * least(n, m) >= {percent} * greatest(n, m)")
     return pairs.select(F.least("doc_id", "p").alias("a"), F.greatest("doc_id", "p").alias("b"))
 
 
@@ -203,23 +215,21 @@ def _bins(column: list[bytes]) -> np.ndarray:
     return np.stack([x.astype(np.uint32) for x in rows] if wide else rows)
 
 
-def _open_pairs(
-    keys: DataFrame, nodes: DataFrame, labels: DataFrame, percent: int, best: bool, block: int = 4096
-) -> DataFrame:
+def _open_pairs(keys: DataFrame, nodes: DataFrame, percent: int, block: int = 4096) -> DataFrame:
     """a, b: documents of different classes that share a key and whose bins allow a link.
 
-    In each key, the documents outside its largest class meet all others of
+    keys: key, doc_id, n, comp.  In each key, the documents outside its largest class meet all others of
     another class.  The members of a key are dealt into blocks, the outside
-    documents go to each block, and only pairs within the bound are returned;
-    with `best`, only the likeliest one for each document and class.
+    documents go to each block, and only pairs within the bound are returned.
+    Two documents return at the first of the `few` smallest keys that both have,
+    or at keys before it, not at all they share.
     """
-    named = keys.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("comp", F.coalesce("comp", "doc_id"))
-    sizes = named.groupBy("key", "comp").agg(F.count(F.lit(1)).alias("size"))
+    sizes = keys.groupBy("key", "comp").agg(F.count(F.lit(1)).alias("size"))
     main = sizes.groupBy("key").agg(F.max(F.struct("size", "comp")).alias("main"), F.sum("size").alias("rows"))
     main = cut_lineage(main.filter("rows > main.size").select("key", F.col("main.comp").alias("main"), "rows"))
-    rows = join_counted(named, main, "key", "rows").join(nodes.select("doc_id", "bins"), "doc_id")
+    rows = join_counted(keys, main, "key", "rows").join(nodes.select("doc_id", "bins", "few"), "doc_id")
     rows = rows.withColumn("blocks", F.ceil(F.col("rows") / block))
-    out = ("n", "doc_id", "comp", "bins")
+    out = ("n", "doc_id", "comp", "key", "bins", "few")
     members = rows.select(F.xxhash64("key", F.pmod(F.xxhash64("doc_id"), "blocks")).alias("at"), *out, F.lit(False).alias("asks"))
     asking = rows.filter("comp != main").withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
     asking = asking.select(F.xxhash64("key", "part").alias("at"), *out, F.lit(True).alias("asks"))
@@ -227,26 +237,26 @@ def _open_pairs(
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (table := _table(batches)) is None:
             return
-        at, n, doc, comp = (table.column(i).to_numpy() for i in range(4))
-        asks = table.column(5).to_numpy()
+        at, n, doc, comp, key = (table.column(i).to_numpy() for i in range(5))
+        asks = table.column(7).to_numpy()
         cuts = np.flatnonzero(np.diff(at)) + 1
         a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for rows in np.split(np.arange(len(at)), cuts):
             members = rows[~asks[rows]]
             if not len(members) or len(members) == len(rows):
                 continue
-            bins = _bins(table.column(4).take(pa.array(rows)).to_pylist())
+            bins, few = (table.column(i).take(pa.array(rows)).to_pylist() for i in (5, 6))
+            bins = _bins(bins)
             theirs = bins[~asks[rows]]
+            few = [{k for k in f if k < key[r]} for f, r in zip(few, rows, strict=True)]
+            fews = [f for f, a in zip(few, asks[rows], strict=True) if not a]
             for i in np.flatnonzero(asks[rows]):
                 r = rows[i]
                 most = np.minimum(theirs, bins[i]).sum(axis=1, dtype=np.int64)
                 near = (comp[members] != comp[r]) & (100 * most >= percent * (n[members] + n[r] - most))
-                hit = members[near]
-                if best:
-                    order = np.argsort(-most[near], kind="stable")
-                    hit = hit[order][np.unique(comp[hit[order]], return_index=True)[1]]
+                hit = [j for j in np.flatnonzero(near) if few[i].isdisjoint(fews[j])]
                 a.append(np.full(len(hit), doc[r]))
-                b.append(doc[hit])
+                b.append(doc[members[hit]])
         yield _pair_batch(np.concatenate(a), np.concatenate(b))
 
     return members.unionByName(asking).repartition("at").mapInArrow(meet, "a long, b long")
@@ -306,21 +316,21 @@ def similar_documents(
     signed = cut_lineage(_signatures(docs, size, percent, _frequent_slots(docs, size, frequent)))
     some = signed.filter("n > 0 AND doc_id IS NOT NULL")
     sets = cut_lineage(some.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies")))
-    firsts = some.join(sets, ["set_key", "doc_id"], "left_semi")
-    nodes = firsts.select("doc_id", "n", "bins").dropDuplicates(["doc_id"])
-    keys = cut_lineage(
-        firsts.filter(F.size("frequent") > 0).select(F.explode("frequent").alias("key"), "doc_id", "n").distinct()
-    )
-
-    rare = signed.select(F.explode("rare").alias("key"), "doc_id", "n")
-    tries = _rare_pairs(rare, percent, frequent).unionByName(_pivot_pairs(keys, percent))
-    links = _verified(tries, nodes, docs, size, percent)
-    labels = _classes(links)
-    for best in (True, False):
-        more = _verified(_open_pairs(keys, nodes, labels, percent, best), nodes, docs, size, percent)
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            labels = _classes(links)
+    firsts = some.join(sets, ["set_key", "doc_id"], "left_semi").dropDuplicates(["set_key", "doc_id"])
+    firsts = cut_lineage(firsts.drop("set_key").withColumn("frequent", F.array_sort(F.array_distinct("frequent"))))
+    nodes = firsts.select("doc_id", "n", "bins", F.slice("frequent", 1, _SKETCH).alias("few")).dropDuplicates(["doc_id"])
+
+    named, links = firsts.withColumn("comp", F.col("doc_id")), None
+    for few in (F.concat(F.slice("rare", 1, _SKETCH), F.slice("frequent", 1, _SKETCH)), F.slice("frequent", _SKETCH + 1, 3 * _SKETCH)):
+        more = _verified(_likely_pairs(named, few, percent), nodes, docs, size, percent)
+        links = more if links is None else links.unionByName(more)
+        found = broadcast_if_small(_classes(links).withColumnRenamed("id", "doc_id"), 1_000_000)
+        named = firsts.join(found, "doc_id", "left").withColumn("comp", F.coalesce("comp", "doc_id"))
+
+    rare = named.select(F.explode("rare").alias("key"), "doc_id", "n", "comp", F.get("rare", F.lit(0)).alias("first"))
+    keys = cut_lineage(named.select(F.explode("frequent").alias("key"), "doc_id", "n", "comp"))
+    tries = _rare_pairs(rare, percent, frequent).unionByName(_open_pairs(keys, nodes, percent))
+    labels = _classes(links.unionByName(_verified(tries, nodes, docs, size, percent)))
 
     classes = sets.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "set_key", "copies", F.coalesce("comp", "doc_id").alias("component_id")
