@@ -38,6 +38,8 @@ MAX_ROUNDS = 200
 CELL_CAP = 2048
 MAX_SHRINK = 12
 MIN_RADIUS = 1e-9
+# Components broadcast their labels up to this many nodes.
+BROADCAST_NODES = 1_000_000
 OFFSETS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
 
 NEAREST_SCHEMA = "id string, nid string, ngrp string, d double"
@@ -157,15 +159,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         .distinct()
     )
     label = cut_lineage(nodes.select("id").distinct().withColumn("comp", F.col("id")))
+    # labels of few nodes fit every task, which saves a round most of its shuffles
+    side = F.broadcast if label.count() <= BROADCAST_NODES else lambda df: df
     for _ in range(MAX_ROUNDS):
-        via = both.join(label.select(F.col("id").alias("v"), F.col("comp").alias("lv")), "v").groupBy(
+        via = both.join(side(label.select(F.col("id").alias("v"), F.col("comp").alias("lv"))), "v").groupBy(
             F.col("u").alias("id")
         ).agg(F.min("lv").alias("m"))
-        step = label.join(via, "id", "left").select(
+        step = label.join(side(via), "id", "left").select(
             "id", F.col("comp").alias("old"), F.least(F.col("comp"), F.coalesce(F.col("m"), F.col("comp"))).alias("c1")
         )
         # shortcut: take the label of the label; the change flag rides along
-        hop = step.alias("s").join(step.alias("t"), F.col("s.c1") == F.col("t.id"), "left").select(
+        hop = step.alias("s").join(side(step.alias("t")), F.col("s.c1") == F.col("t.id"), "left").select(
             F.col("s.id").alias("id"),
             F.least(F.col("s.c1"), F.coalesce(F.col("t.c1"), F.col("s.c1"))).alias("comp"),
             F.col("s.old").alias("old"),
