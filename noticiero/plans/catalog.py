@@ -13,6 +13,7 @@ from noticiero.operators import labels as L
 from noticiero.operators import summaries as S
 from noticiero.operators import text as T
 from noticiero.operators import vectors as V
+from noticiero.session import cut_lineage
 from noticiero.sources.pages import extract_page_articles
 from noticiero.sources.rss import ingest_rss_feed_items
 from noticiero.sources.section_feed import ingest_section_responses
@@ -164,6 +165,15 @@ def knn_approx_tables(spark: SparkSession, root: str) -> DataFrame:
     return knn_approx(current_vectors(spark, root), k=5)
 
 
+def search_vector_index_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest index entries of each row of the embeddings table."""
+    from noticiero.operators.search import search_vectors
+
+    vectors, queries = read_tables(spark, root, "chunk_vectors", "embeddings")
+    index = cut_lineage(V.append_vector_index(vectors))
+    return search_vectors(index, queries.withColumnRenamed("vec_id", "query_id"))
+
+
 def normalized_vectors(spark: SparkSession, root: str) -> DataFrame:
     return V.l2_normalize_vectors(current_vectors(spark, root))
 
@@ -274,8 +284,6 @@ def silhouette_sampled_tables(spark: SparkSession, root: str, size: int = 10000,
         F.count(F.lit(1)).alias("points"),
         F.count_distinct(F.when(F.col("label") != -1, F.col("label"))).alias("n_clusters"),
     ).first()
-    from noticiero.session import cut_lineage
-
     sample = cut_lineage(seeded_sample(pts, size, seed))
     n_sample = sample.count()
     if head["n_clusters"] < 2:
