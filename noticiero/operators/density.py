@@ -218,6 +218,8 @@ def _heaviest_split(points: DataFrame, trees: DataFrame, n: int) -> DataFrame:
                            .select("id", F.col("new").alias("comp")))
         if comp.select("comp").distinct().count() <= 1:
             break
+    else:
+        raise RuntimeError("the spanning tree did not settle")
     heaviest = chosen.orderBy(F.col("d").desc(), F.col("lo").desc(), F.col("hi").desc()).limit(1)
     top = heaviest.first()
     rest = chosen.join(heaviest.select("lo", "hi"), ["lo", "hi"], "left_anti").select("a", "b")

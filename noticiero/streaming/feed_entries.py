@@ -49,8 +49,9 @@ def _write_batch(table_path: str):
         best_per_link(valid.filter(~late)).write.mode("overwrite").parquet(
             os.path.join(table_path, "candidates", f"batch_id={batch_id}")
         )
-        valid.agg(F.count_if(late).alias("late"), F.count(F.lit(1)).alias("items")).write.mode("overwrite").parquet(
-            os.path.join(table_path, "late_counts", f"batch_id={batch_id}")
+        # keys, not counts: a later batch may deliver the same item again
+        valid.groupBy("poll_id", "item_pos").agg(F.min(late).alias("late")).write.mode("overwrite").parquet(
+            os.path.join(table_path, "delivered", f"batch_id={batch_id}")
         )
 
     return write
@@ -87,7 +88,7 @@ def feed_entries(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def late_items(spark: SparkSession, table_path: str) -> DataFrame:
-    """Items left out as late, over all batches."""
-    return spark.read.parquet(os.path.join(table_path, "late_counts")).agg(
-        F.sum("late").alias("late"), F.sum("items").alias("items")
-    )
+    """late, items: how many items were left out as late, and all items; repeated deliveries count once."""
+    delivered = spark.read.parquet(os.path.join(table_path, "delivered"))
+    once = delivered.groupBy("poll_id", "item_pos").agg(F.min("late").alias("late"))
+    return once.agg(F.count_if("late").alias("late"), F.count(F.lit(1)).alias("items"))

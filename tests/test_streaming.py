@@ -45,7 +45,9 @@ def test_feed_entries_first_appearance_late_and_restart(spark, scratch):
         9, "earlier poll of a, landed later", "", "Sin categoría"
     )
     assert (got["b"]["poll_id"], got["b"]["item_pos"]) == (10, 1)
-    assert late_items(spark, table).first()["late"] == 1
+    land(spark, second[1:2], ITEM_SCHEMA, src)         # the late item is delivered again
+    run_feed_entries_stream(spark, src, ckpt, table)
+    assert tuple(late_items(spark, table).first()) == (1, 5)
 
 
 def test_index_append_rejects_and_numbers_across_batches(spark, scratch):
