@@ -1,27 +1,29 @@
 """Benchmark passages in training documents, also when edited or paraphrased.
 
-Word trigrams of the test items are looked up in every document.  How many
-documents hold a trigram shows which are rare; the rarer half of an item's
-trigrams are its seeds.  A seed places the item in the document, and a
-Smith-Waterman alignment of the item's words with the passage there decides.
+Word trigrams of the test items are looked up in every document.  Each one
+found there places its items in the document, however common it is: an edited
+copy may have kept only trigrams that many documents hold.  Where the words of
+the passage allow a sufficient score at all, a Smith-Waterman alignment of the
+item's words with the passage decides.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noticiero.llm.word_hashes import window_hashes, word_hashes
-from noticiero.operators.sizing import broadcast_if_small
 from noticiero.session import cut_lineage
 from noticiero.sources.tables import read_table
 
 _PLAIN = bytes(0x20 if 0x20 < b < 0x7F and not chr(b).isalnum() else b for b in range(256))
 _SIEVE = 1 << 20
+_STRETCH = 512  # words of a document that are looked up together
 
 
 def plain_words(text: str | None) -> np.ndarray:
@@ -42,76 +44,98 @@ def local_alignment(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
-def _items(benchmark: DataFrame, size: int) -> dict[int, np.ndarray]:
-    """Item number -> word hashes, for a bounded block of items."""
-    rows = ((r["item"], plain_words(r["text"])) for r in benchmark.toLocalIterator())
-    return {k: w for k, w in rows if len(w) >= size}
+def score_bounds(held: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """For each item, a score that no alignment with a passage exceeds.
 
+    held: for the words of all items in a row, whether the passage has them;
+    firsts: where each item begins.  A word that the passage lacks costs 1
+    within the aligned part, so the best run of words is the bound.
+    """
+    # a fall below all sums before it starts each item anew
+    sums = np.cumsum(np.insert(np.where(held, 1, -1), firsts, -len(held) - 1))
+    return np.maximum.reduceat(sums - np.minimum.accumulate(sums), firsts + np.arange(len(firsts)))
 
-def _seed_hits(docs: DataFrame, items: dict[int, np.ndarray], size: int) -> DataFrame:
-    """doc_id, gram, at: the first place of each item trigram in each document."""
-    grams = np.unique(np.concatenate([np.zeros(0, np.uint64), *(window_hashes(w, size) for w in items.values())]))
-    sieve = np.zeros(_SIEVE, dtype=bool)
-    sieve[(grams & np.uint64(_SIEVE - 1)).astype(np.int64)] = True
-    shared = docs.sparkSession.sparkContext.broadcast((grams, sieve))
 
-    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, sieve = shared.value
-        for batch in batches:
-            rows: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] for _ in range(3)]
-            for i, text in enumerate(batch.column(1)):
-                own = window_hashes(plain_words(text.as_py()), size)
-                at = np.flatnonzero(sieve[(own & np.uint64(_SIEVE - 1)).astype(np.int64)])
-                at = at[grams[np.minimum(np.searchsorted(grams, own[at]), len(grams) - 1)] == own[at]]
-                if len(at):
-                    for to, x in zip(rows, (np.full(len(at), i), own[at].view(np.int64), at), strict=True):
-                        to.append(x)
-            row, gram, at = map(np.concatenate, rows)
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), pa.array(gram), pa.array(at)], ["doc_id", "gram", "at"])
+class _Items(NamedTuple):
+    """A bounded block of items: their numbers and words, and each trigram with its item and place, in order."""
 
-    return docs.select("doc_id", "text").mapInArrow(look, "doc_id long, gram long, at long")
+    numbers: list[int]
+    words: list[np.ndarray]
+    grams: np.ndarray
+    owner: np.ndarray
+    place: np.ndarray
+    sieve: np.ndarray
+
+
+def _items(benchmark: DataFrame, size: int) -> _Items:
+    rows = ((r["item"], plain_words(r["text"])) for r in benchmark.toLocalIterator())
+    rows = [(k, w) for k, w in rows if len(w) >= size]
+    each = [window_hashes(w, size) for _, w in rows]
+    grams = np.concatenate([np.zeros(0, np.uint64), *each])
+    owner = np.repeat(np.arange(len(each)), [len(g) for g in each])
+    place = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(g)) for g in each)])
+    sieve = np.zeros(_SIEVE, dtype=bool)
+    sieve[(grams & np.uint64(_SIEVE - 1)).astype(np.int64)] = True
+    order = np.argsort(grams, kind="stable")
+    return _Items([k for k, _ in rows], [w for _, w in rows], grams[order], owner[order], place[order], sieve)
+
+
+def _has(passage: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Which of the words are in the passage."""
+    known = np.unique(passage)
+    return known[np.minimum(np.searchsorted(known, words), len(known) - 1)] == words
+
+
+def _places(words: np.ndarray, items: _Items, size: int, least: float) -> set[tuple[int, int]]:
+    """(item, start) where a document shares a trigram with an item and a score of `least` is possible; start is rounded down to 16."""
+    own, found = window_hashes(words, size), set()
+    hits = np.flatnonzero(items.sieve[(own & np.uint64(_SIEVE - 1)).astype(np.int64)])
+    for at in np.split(hits, np.flatnonzero(np.diff(hits // _STRETCH)) + 1):
+        left = np.searchsorted(items.grams, own[at])
+        count = np.searchsorted(items.grams, own[at], "right") - left
+        rows = np.repeat(left - np.cumsum(count) + count, count) + np.arange(count.sum())
+        if not len(rows):
+            continue
+        item, start = items.owner[rows], np.repeat(at, count) - items.place[rows]
+        likely = np.unique(item)
+        texts = [items.words[k] for k in likely]
+        sizes = np.array([len(w) for w in texts])
+        reach = 24 + 2 * int(sizes.max())
+        held = _has(words[max(0, at[0] - reach) : at[-1] + reach], np.concatenate(texts))
+        likely = likely[score_bounds(held, np.cumsum(sizes) - sizes) >= least * sizes]
+        keep = np.isin(item, likely)
+        found.update(zip(item[keep].tolist(), (start[keep] // 16 * 16).tolist(), strict=True))
+    return found
 
 
 def _in_block(docs: DataFrame, benchmark: DataFrame, size: int, least: float) -> DataFrame:
     """item, doc_id, score, first_word, last_word for the items of one block."""
-    spark = docs.sparkSession
-    items = _items(benchmark, size)
-    placed = [(k, int(g), i) for k, w in items.items() for i, g in enumerate(window_hashes(w, size).view(np.int64))]
-    grams = spark.createDataFrame(placed, "item long, gram long, place long")
-    hits = cut_lineage(_seed_hits(docs, items, size))
-    held = hits.groupBy("gram").agg(F.count_distinct("doc_id").alias("docs"))
-    by_item = Window.partitionBy("item")
-    ranked = grams.join(held, "gram").withColumn("rank", F.row_number().over(by_item.orderBy("docs", "place")))
-    every = grams.groupBy("item").agg(F.count(F.lit(1)).alias("all"))
-    seeds = ranked.join(every, "item").filter("2 * rank <= all + 1").select("item", "gram", "place")
-    starts = hits.join(F.broadcast(seeds), "gram").select("doc_id", "item", (F.col("at") - F.col("place")).alias("start"))
-    # one window of an item for starts that lie together
-    starts = starts.groupBy("doc_id", "item", F.floor(F.col("start") / 16).alias("near")).agg(F.min("start").alias("start"))
-    places = starts.groupBy("doc_id").agg(F.collect_list(F.struct("item", "start")).alias("places"))
-    shared = spark.sparkContext.broadcast(items)
+    shared = docs.sparkSession.sparkContext.broadcast(_items(benchmark, size))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = shared.value
         for batch in batches:
             found = []
-            for doc, text, places in zip(*batch.columns, strict=True):
+            for doc, text in zip(*batch.columns, strict=True):
                 words = plain_words(text.as_py())
                 best: dict[int, tuple[float, int, int]] = {}
-                for place in places.as_py():
-                    item = items[place["item"]]
+                for k, start in _places(words, items, size, least):
+                    item = items.words[k]
                     slack = 8 + len(item) // 4
-                    low = max(0, place["start"] - slack)
-                    score, end = local_alignment(item, words[low : place["start"] + 16 + len(item) + slack])
+                    low = max(0, start - slack)
+                    passage = words[low : start + 16 + len(item) + slack]
+                    if score_bounds(_has(passage, item), np.zeros(1, np.int64))[0] < least * len(item):
+                        continue
+                    score, end = local_alignment(item, passage)
                     now = (score / len(item), max(0, low + end - len(item)), low + end)
-                    best[place["item"]] = max(best.get(place["item"], (0.0, 0, 0)), now)
-                found += [(doc.as_py(), k, *v) for k, v in best.items() if v[0] >= least]
+                    best[k] = max(best.get(k, (0.0, 0, 0)), now)
+                found += [(doc.as_py(), items.numbers[k], *v) for k, v in best.items() if v[0] >= least]
             columns = list(zip(*found, strict=True)) or [[]] * 5
             types = (pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64())
             names = ["doc_id", "item", "score", "first_word", "last_word"]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
-    texts = docs.join(broadcast_if_small(cut_lineage(places), 200_000), "doc_id").select("doc_id", "text", "places")
-    return texts.mapInArrow(align, "doc_id long, item long, score double, first_word long, last_word long")
+    return docs.select("doc_id", "text").mapInArrow(align, "doc_id long, item long, score double, first_word long, last_word long")
 
 
 def contaminated_documents(

@@ -62,6 +62,19 @@ def test_edited_benchmark_passages_are_found(spark):
     assert {(r["doc_id"], r["item_id"]) for r in contaminated_documents(docs, bench).collect()} == {(1, 0), (2, 1)}
 
 
+def test_edited_passages_are_found_beside_exact_copies(spark):
+    items, rows = _texts(5, 3, 30), []
+    for k, item in enumerate(items):
+        edited = item.split()
+        for at in (4, 9, 14, 19, 24):
+            edited[at] = f"changed{at}"
+        rows += [(10 * k, f"before {item} after"), (10 * k + 1, "x y " + " ".join(edited))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"]) for r in contaminated_documents(docs, bench).collect()}
+    assert got == {(10 * k + copy, k) for k in range(3) for copy in (0, 1)}
+
+
 def test_pseudonyms_keep_format_and_links():
     text = "Card 4111 1111 1111 1111, born 1990-02-28, mail ana.9@example.com, host 10.0.0.7, 99.999.1.1"  # made up
     new, found = pseudonyms.pseudonymize(text, b"k")
