@@ -89,18 +89,26 @@ def measured(docs: DataFrame) -> DataFrame:
     return counted.withColumns(shares).drop("chars", "known")
 
 
-def language_references(rows: DataFrame, least_share: float = 0.01) -> DataFrame:
-    """One row: refs, an array with the mean histograms of each language that has 1% of the documents or more."""
+def language_references(rows: DataFrame, shared: int = 3) -> DataFrame:
+    """One row: refs, an array with the mean histograms of each labelled language.
+
+    The mean of all documents counts as `shared` more documents of each language.
+    So a rare language has its own reference, yet a few odd texts under a label
+    of their own do not set the rule for themselves.
+    """
+    sizes = {"chars": len(CHARACTER_CLASSES) + 1, "words": len(COMMON_WORDS) + 1}
     mean = lambda name, n: F.array(*(F.avg(F.get(name, F.lit(i))) for i in range(n)))
     usual = rows.filter("n_words >= 50 AND lang IS NOT NULL")
     means = usual.groupBy("lang").agg(
-        mean("char_shares", len(CHARACTER_CLASSES) + 1).alias("chars"),
-        mean("word_shares", len(COMMON_WORDS) + 1).alias("words"),
+        mean("char_shares", sizes["chars"]).alias("chars"),
+        mean("word_shares", sizes["words"]).alias("words"),
         F.count(F.lit(1)).alias("docs"),
     )
     means = cut_lineage(means)
-    total = means.agg(F.sum("docs")).first()[0] or 0
-    return means.filter(F.col("docs") >= least_share * total).agg(F.collect_list(F.struct("chars", "words")).alias("refs"))
+    total = lambda name: F.array(*(F.sum(F.get(name, F.lit(i)) * F.col("docs")) / F.sum("docs") for i in range(sizes[name])))
+    every = means.agg(*(total(name).alias(f"all_{name}") for name in sizes))
+    smooth = lambda name: F.zip_with(name, f"all_{name}", lambda x, y: (x * F.col("docs") + y * shared) / (F.col("docs") + shared))
+    return means.join(F.broadcast(every)).agg(F.collect_list(F.struct(*(smooth(name).alias(name) for name in sizes))).alias("refs"))
 
 
 def judge_documents(docs: DataFrame, most_chars: float = 0.25, most_words: float = 0.35, sure_words: int = 100) -> DataFrame:

@@ -120,6 +120,15 @@ def test_quality_counts_and_verdict(spark):
     assert (got[3]["n_dup_lines"], got[3]["n_repeat_words"]) == (1, 9)
 
 
+def test_clean_texts_of_a_rare_language_are_kept(spark):
+    common = {"en": "the of and to in that is for", "de": "der die und das von zu den mit"}
+    langs = ["en"] * 500 + ["de"] * 4
+    rows = [(i, f"{text} " + f"{common[lang]} " * 4, lang, None) for i, (lang, text) in enumerate(zip(langs, _texts(6, 504, 75), strict=True))]
+    rows.append((900, " ".join(f"#{i}$%&|<>" for i in range(120)), "xx", None))  # made up: symbols under a label of their own
+    got = {r["doc_id"]: r["kept"] for r in judge_documents(spark.createDataFrame(rows, DOCS)).collect()}
+    assert all(got[i] for i in range(504)) and not got[900]
+
+
 def test_only_maximal_conversations_stay(spark):
     rows = [(1, 0, "user", "hi"), (2, 0, "user", "hi"), (2, 1, "bot", "yes"), (3, 0, "user", "hi"), (3, 1, "bot", "yes"), (4, 0, None, None)]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")  # made-up turns
