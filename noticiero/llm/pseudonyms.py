@@ -1,10 +1,11 @@
 """Personal data replaced by keyed pseudonyms of the same format.
 
-E-mail addresses, card and account numbers, phone numbers, IP addresses, IBANs
-and dates are found by pattern and validated.  A Feistel network under a secret
-key then permutes each value within its format: a valid card number becomes
-another valid one, a date another date.  Equal values get equal pseudonyms in
-every document, however they are spaced.
+E-mail addresses, card and social security numbers, phone numbers, IP addresses,
+IBANs and dates are found by pattern.  Those with a check digit or a limited
+range are validated: other long numbers, such as order numbers, mostly stay.
+A Feistel network under a secret key then permutes each value within its
+format: a valid card number becomes another valid one, a date another date.
+Equal values get equal pseudonyms in every document, however they are spaced.
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ _VALUE = re.compile(
   | (?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?!\.\d)
   | (?P<ymd>\d{4}-\d\d?-\d\d?)
   | (?P<dmy>\d\d?([./-])\d\d?\5\d{4})
-  | (?P<number>\d{12,19}|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{1,3})?|\d{4}[ -]\d{6}[ -]\d{5}|\d{3}-\d\d-\d{4})
+  | (?P<card>\d{12,19}|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{1,3})?|\d{4}[ -]\d{6}[ -]\d{5})
+  | (?P<social>\d{3}-\d\d-\d{4})
   | (?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\)[ ]?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})
     )(?!\w)""",
     re.VERBOSE,
@@ -77,13 +79,16 @@ def _email(text: str, key: bytes) -> str:
     return f"{_permute_text(name.lower(), key)}.{end}"
 
 
-def _number(text: str, key: bytes) -> str:
-    """Card numbers with a right check digit stay right, others stay wrong."""
-    right = _luhn("".join(filter(str.isdigit, text)))
-    while True:
-        text = _permute_text(text, key)
-        if _luhn("".join(filter(str.isdigit, text))) == right:
-            return text
+def _card(text: str, key: bytes) -> str | None:
+    """A number with a right check digit becomes another one; digits after a whole card of 16 are not part of it."""
+    right = lambda s: _luhn("".join(filter(str.isdigit, s)))
+    for card in dict.fromkeys((text, text[:19])):
+        if right(card):
+            new = _permute_text(card, key)
+            while not right(new):
+                new = _permute_text(new, key)
+            return new + text[len(card) :]
+    return None
 
 
 def _phone(text: str, key: bytes) -> str | None:
@@ -127,7 +132,7 @@ def _date(text: str, key: bytes) -> str | None:
 
 
 _RULES: dict[str, Callable[[str, bytes], str | None]] = {
-    "iban": _iban, "ip": _ip, "ymd": _date, "dmy": _date, "number": _number, "phone": _phone,
+    "iban": _iban, "ip": _ip, "ymd": _date, "dmy": _date, "card": _card, "social": _permute_text, "phone": _phone,
 }
 
 
@@ -135,19 +140,22 @@ def pseudonymize(text: str, key: bytes) -> tuple[str, int]:
     """The text with its personal data replaced, and the number of values replaced."""
     found = 0
 
-    def value(m: re.Match) -> str:
-        nonlocal found
-        new = _RULES[m.lastgroup](m[0], key + m.lastgroup.replace("ymd", "date").replace("dmy", "date").encode())
-        found += new is not None
-        return m[0] if new is None else new
-
     def email(m: re.Match) -> str:
         nonlocal found
         found += 1
         return _email(m[0], key + b"email")
 
     if _LIKELY.search(text):
-        text = _VALUE.sub(value, text)
+        parts, done, at = [], 0, 0
+        while m := _VALUE.search(text, at):
+            new = _RULES[m.lastgroup](m[0], key + m.lastgroup.replace("ymd", "date").replace("dmy", "date").encode())
+            if new is None:
+                at = m.start() + 1  # a value may begin within what is none
+                continue
+            parts += [text[done : m.start()], new]
+            done = at = m.end()
+            found += 1
+        text = "".join([*parts, text[done:]])
     if "@" in text:
         text = _EMAIL.sub(email, text)
     return text, found

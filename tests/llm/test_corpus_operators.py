@@ -85,6 +85,14 @@ def test_pseudonyms_keep_format_and_links():
     assert sorted(pseudonyms.permute(i, 100, b"k") for i in range(100)) == list(range(100))
 
 
+def test_only_valid_card_numbers_are_replaced():
+    clean = "order 4111111111111112, at 1700000000001, ISBN 9783161484100, 4111 1111 1111 1112"  # made up
+    assert pseudonyms.pseudonymize(clean, b"k") == (clean, 0)
+    for text in ("4111 1111 1111 1111 123", "1234 4111 1111 1111 1111", "078-05-1120"):  # made up
+        new, found = pseudonyms.pseudonymize(text, b"k")
+        assert found == 1 and "4111 1111 1111 1111" not in new and new != text
+
+
 def test_languages_and_their_mixture(spark):
     words = {"aa": "baba bobo bibi", "cc": "kuku kyky kaka"}  # made-up languages
     rows = [(i, " ".join([words[lang]] * 9), lang, None) for i, lang in enumerate(["aa", "cc"] * 10)]
