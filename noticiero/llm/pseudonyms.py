@@ -32,10 +32,18 @@ _VALUE = re.compile(
   | (?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?!\.\d)
   | (?P<ymd>\d{4}-\d\d?-\d\d?)
   | (?P<dmy>\d\d?([./-])\d\d?\5\d{4})
+  | (?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}
+      # American: ten digits
+      | (?:1[ .-])?(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4} | [2-9]\d{9}
+      # French: a zero and nine digits in pairs; German and British: an area code with a zero
+      | 0[1-9](?P<gap>[ .-])(?:\d\d(?P=gap)){3}\d\d | 0[1-9]\d{8,10}
+      | (?:\(0[1-9]\d{1,4}\)[ ]?|0[1-9]\d{1,4}(?:[ ]?[/-][ ]?|[ ]))(?:\d{5,8}|\d{2,4}(?:[ -]\d{2,4}){1,3})
+      # Spanish: nine digits
+      | [6-9]\d\d(?:[ -]\d{3}){2} | [6-9]\d\d(?:[ -]\d\d){3} | [6-9]\d[ -]\d{3}(?:[ -]\d\d){2} | [6-9]\d{8})
   | (?P<card>\d{12,19}|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{1,3})?|\d{4}[ -]\d{6}[ -]\d{5})
   | (?P<social>\d{3}-\d\d-\d{4})
-  | (?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\)[ ]?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})
-    )(?!\w)""",
+    )(?!(?!T\d\d)\w)  # a time may follow a date
+    """,
     re.VERBOSE,
 )
 
@@ -94,7 +102,8 @@ def _card(text: str, key: bytes) -> str | None:
 def _phone(text: str, key: bytes) -> str | None:
     digits = sum(map(str.isdigit, text))
     country = re.match(r"\+(\d+)(?=[ .-])", text)
-    return _permute_text(text, key, len(country[1]) if country else 0) if 8 <= digits <= 15 else None
+    # a national number keeps its first digit, which tells its kind
+    return _permute_text(text, key, len(country[1]) if country else text[0] != "+") if 8 <= digits <= 15 else None
 
 
 def _ip(text: str, key: bytes) -> str | None:

@@ -93,6 +93,21 @@ def test_only_valid_card_numbers_are_replaced():
         assert found == 1 and "4111 1111 1111 1111" not in new and new != text
 
 
+def test_national_phones_and_timestamps_are_replaced():
+    phones = [  # made up
+        "06 12 34 56 78", "0612345678", "912 345 678", "91 234 56 78", "612345678", "030 1234567", "(030) 1234567", "0171/1234567",
+        "015112345678", "020 7946 0958", "555 123 4567", "5551234567", "(555) 123-4567", "1-800-555-0199", "+1 (555) 555-0199",
+    ]
+    for phone in phones:
+        new, found = pseudonyms.pseudonymize(f"call {phone}, or 12 others", b"k")
+        assert found == 1 and phone not in new and re.sub(r"\d", "9", new) == re.sub(r"\d", "9", f"call {phone}, or 12 others"), phone
+    new, found = pseudonyms.pseudonymize("born 1985-03-02T00:00:00Z", b"k")
+    assert found == 1 and re.fullmatch(r"born \d{4}-\d\d-\d\dT00:00:00Z", new) and "1985-03-02" not in new
+    assert new[5:15] == pseudonyms.pseudonymize("1985-03-02", b"k")[0]
+    clean = "in 2024 12 of 1700000000 rows, 1,234,567 or 1.234.567 or 0.12345678, from 10:30 to 11:45"
+    assert pseudonyms.pseudonymize(clean, b"k") == (clean, 0)
+
+
 def test_languages_and_their_mixture(spark):
     words = {"aa": "baba bobo bibi", "cc": "kuku kyky kaka"}  # made-up languages
     rows = [(i, " ".join([words[lang]] * 9), lang, None) for i, lang in enumerate(["aa", "cc"] * 10)]
