@@ -215,51 +215,76 @@ def _bins(column: list[bytes]) -> np.ndarray:
     return np.stack([x.astype(np.uint32) for x in rows] if wide else rows)
 
 
+def _dealt(rows: DataFrame, block: int) -> DataFrame:
+    """The rows of each key in groups `at`: about `block` of its documents, and as many that ask, those outside its main class.
+
+    rows: key, doc_id, comp, main, rows and outside (the key's documents, and those outside main).
+    Each asking document meets each document of the key in one group.
+    """
+    deal = lambda count: F.pmod(F.xxhash64("doc_id"), F.ceil(F.col(count) / block))
+    each = lambda count: F.explode(F.sequence(F.lit(0).cast("bigint"), F.ceil(F.col(count) / block) - 1))
+    members = rows.withColumns({"member": deal("rows"), "asking": each("outside"), "asks": F.lit(False)})
+    asking = rows.filter("comp != main").withColumns({"member": each("rows"), "asking": deal("outside"), "asks": F.lit(True)})
+    return members.unionByName(asking).withColumn("at", F.xxhash64("key", "member", "asking"))
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of a partition, sorted by their first column, in tables that cut no group of equal values."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        at = batch.column(0).to_numpy()
+        last = int(np.searchsorted(at, at[-1]))
+        if last or (held and held[-1].column(0)[0].as_py() != at[0]):
+            yield pa.Table.from_batches([*held, batch.slice(0, last)])
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _open_pairs(keys: DataFrame, nodes: DataFrame, percent: int, block: int = 4096) -> DataFrame:
     """a, b: documents of different classes that share a key and whose bins allow a link.
 
     keys: key, doc_id, n, comp.  In each key, the documents outside its largest class meet all others of
-    another class.  The members of a key are dealt into blocks, the outside
-    documents go to each block, and only pairs within the bound are returned.
+    another class.  Both sides are dealt into blocks, a task holds one block of
+    each at a time, and only pairs within the bound are returned.
     Two documents return at the first of the `few` smallest keys that both have,
     or at keys before it, not at all they share.
     """
     sizes = keys.groupBy("key", "comp").agg(F.count(F.lit(1)).alias("size"))
     main = sizes.groupBy("key").agg(F.max(F.struct("size", "comp")).alias("main"), F.sum("size").alias("rows"))
-    main = cut_lineage(main.filter("rows > main.size").select("key", F.col("main.comp").alias("main"), "rows"))
+    main = main.filter("rows > main.size").selectExpr("key", "main.comp AS main", "rows", "rows - main.size AS outside")
+    main = cut_lineage(main)
     rows = join_counted(keys, main, "key", "rows").join(nodes.select("doc_id", "bins", "few"), "doc_id")
-    rows = rows.withColumn("blocks", F.ceil(F.col("rows") / block))
-    out = ("n", "doc_id", "comp", "key", "bins", "few")
-    members = rows.select(F.xxhash64("key", F.pmod(F.xxhash64("doc_id"), "blocks")).alias("at"), *out, F.lit(False).alias("asks"))
-    asking = rows.filter("comp != main").withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
-    asking = asking.select(F.xxhash64("key", "part").alias("at"), *out, F.lit(True).alias("asks"))
+    dealt = _dealt(rows, block).select("at", "n", "doc_id", "comp", "key", "bins", "few", "asks")
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (table := _table(batches)) is None:
-            return
-        at, n, doc, comp, key = (table.column(i).to_numpy() for i in range(5))
-        asks = table.column(7).to_numpy()
-        cuts = np.flatnonzero(np.diff(at)) + 1
-        a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for rows in np.split(np.arange(len(at)), cuts):
-            members = rows[~asks[rows]]
-            if not len(members) or len(members) == len(rows):
-                continue
-            bins, few = (table.column(i).take(pa.array(rows)).to_pylist() for i in (5, 6))
-            bins = _bins(bins)
-            theirs = bins[~asks[rows]]
-            few = [{k for k in f if k < key[r]} for f, r in zip(few, rows, strict=True)]
-            fews = [f for f, a in zip(few, asks[rows], strict=True) if not a]
-            for i in np.flatnonzero(asks[rows]):
-                r = rows[i]
-                most = np.minimum(theirs, bins[i]).sum(axis=1, dtype=np.int64)
-                near = (comp[members] != comp[r]) & (100 * most >= percent * (n[members] + n[r] - most))
-                hit = [j for j in np.flatnonzero(near) if few[i].isdisjoint(fews[j])]
-                a.append(np.full(len(hit), doc[r]))
-                b.append(doc[members[hit]])
-        yield _pair_batch(np.concatenate(a), np.concatenate(b))
-
-    return members.unionByName(asking).repartition("at").mapInArrow(meet, "a long, b long")
+        for table in _whole_groups(batches):
+            at, n, doc, comp, key = (table.column(i).to_numpy() for i in range(5))
+            asks = table.column(7).to_numpy()
+            cuts = np.flatnonzero(np.diff(at)) + 1
+            a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for rows in np.split(np.arange(len(at)), cuts):
+                members = rows[~asks[rows]]
+                if not len(members) or len(members) == len(rows):
+                    continue
+                bins, few = (table.column(i).take(pa.array(rows)).to_pylist() for i in (5, 6))
+                bins = _bins(bins)
+                theirs = bins[~asks[rows]]
+                few = [{k for k in f if k < key[r]} for f, r in zip(few, rows, strict=True)]
+                fews = [f for f, a in zip(few, asks[rows], strict=True) if not a]
+                for i in np.flatnonzero(asks[rows]):
+                    r = rows[i]
+                    most = np.minimum(theirs, bins[i]).sum(axis=1, dtype=np.int64)
+                    near = (comp[members] != comp[r]) & (100 * most >= percent * (n[members] + n[r] - most))
+                    hit = [j for j in np.flatnonzero(near) if few[i].isdisjoint(fews[j])]
+                    a.append(np.full(len(hit), doc[r]))
+                    b.append(doc[members[hit]])
+            yield _pair_batch(np.concatenate(a), np.concatenate(b))
+
+    return dealt.repartition("at").sortWithinPartitions("at").mapInArrow(meet, "a long, b long")
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:

@@ -5,7 +5,7 @@ from collections import Counter
 
 import numpy as np
 
-from noticiero.llm import boosted_quality, language_mixture, main_text, pseudonyms
+from noticiero.llm import boosted_quality, language_mixture, main_text, ngram_join, pseudonyms
 from noticiero.llm.contamination import contaminated_documents
 from noticiero.llm.conversation_snapshots import maximal_conversations
 from noticiero.llm.mixing import mix_documents
@@ -52,6 +52,27 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert similar_documents(docs.limit(0)).count() == 0
 
 
+def test_documents_of_a_key_meet_in_bounded_groups(spark):
+    rows = spark.range(300).selectExpr("7L AS key", "id AS doc_id", "greatest(id, 9) AS comp", "9L AS main", "300L AS rows", "290L AS outside")
+    groups: dict[int, tuple[list[int], list[int]]] = {}
+    for r in ngram_join._dealt(rows, 30).collect():
+        groups.setdefault(r["at"], ([], []))[r["asks"]].append(r["doc_id"])
+    assert max(len(side) for both in groups.values() for side in both) < 90
+    met = Counter((a, b) for members, asking in groups.values() for a in asking for b in members)
+    assert met == Counter((a, b) for a in range(10, 300) for b in range(300))
+
+
+def test_open_pairs_are_those_of_all_pairs(spark, monkeypatch):
+    # template pages: most of each text is common, yet no two are near copies
+    common, own = _texts(7, 1, 160)[0], _texts(8, 40, 40)
+    texts: dict[int, str | None] = {i: f"{common} {t}" for i, t in enumerate(own)}
+    texts |= {100 + i: f"{common} {own[i]} more" for i in range(5)}
+    docs = spark.createDataFrame([(k, t, "en", None) for k, t in texts.items()], DOCS)
+    monkeypatch.setattr(ngram_join._open_pairs, "__defaults__", (8,))
+    got = {r["doc_id"]: r["component_id"] for r in similar_documents(docs, frequent=4).collect()}
+    assert got == _linked(texts)
+
+
 def test_edited_benchmark_passages_are_found(spark):
     items = _texts(3, 4, 40)
     edited = items[1].split()
