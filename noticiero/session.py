@@ -78,10 +78,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     )
 
 
-def write_checkpoint_table(df: DataFrame) -> str:
+def write_checkpoint_table(df: DataFrame, *partition_by: str) -> str:
     """Write df as a Parquet table in a new folder of the shared checkpoint folder; return its path."""
     path = os.path.join(checkpoint_dir(df.sparkSession), "tables", uuid.uuid4().hex)
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=list(partition_by) or None)
     return path
 
 

@@ -1,18 +1,16 @@
 """Streaming append of chunk vectors to the exact vector index.
 
-Vectors are read as a file stream in embedding-time order.  Each micro-batch
-rejects null and wrong-width vectors (counted by reason), numbers its accepted
-rows in (embedded_ts, chunk_id) order, and appends them after the rows of all
-earlier batches: its first position is the sum of the earlier batch sizes, read
-from a one-row-per-batch count table.  A replayed batch overwrites its own
-folders with the same rows, so a restart neither loses nor repeats entries.
+Each micro-batch rejects null and wrong-width vectors (counted by reason) and
+appends the others with their embedding time.  Positions are given when the index is read,
+in (embedded_ts, chunk_id) order over all batches, so they do not depend on how the stream was cut
+into files and batches.  A replayed batch overwrites its own folders with the
+same rows, so a restart neither loses nor repeats entries.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,15 +20,6 @@ from noticiero.operators.vectors import INDEX_WIDTH, rejection_reason
 VECTOR_SCHEMA = "chunk_id string, article_id bigint, embedded_ts timestamp, model string, embedding array<float>"
 
 
-def _rows_before(spark: SparkSession, table_path: str, batch_id: int) -> int:
-    try:
-        counts = spark.read.parquet(os.path.join(table_path, "batch_counts"))
-    except AnalysisException:
-        return 0
-    got = counts.filter(F.col("batch_id") < batch_id).agg(F.sum("accepted")).first()[0]
-    return int(got or 0)
-
-
 def _write_batch(table_path: str, width: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -39,15 +28,7 @@ def _write_batch(table_path: str, width: int):
             "overwrite"
         ).parquet(os.path.join(table_path, "rejected", f"batch_id={batch_id}"))
         accepted = tagged.filter(F.col("_reason").isNull()).select("chunk_id", "embedded_ts", "embedding")
-        start = _rows_before(spark, table_path, batch_id)
-        numbered = number_rows(accepted, ["embedded_ts", "chunk_id"], "position", start=start)
-        numbered.select("position", "chunk_id", "embedding").write.mode("overwrite").parquet(
-            os.path.join(table_path, "index", f"batch_id={batch_id}")
-        )
-        n = spark.read.parquet(os.path.join(table_path, "index", f"batch_id={batch_id}")).count()
-        spark.createDataFrame([(n,)], "accepted bigint").write.mode("overwrite").parquet(
-            os.path.join(table_path, "batch_counts", f"batch_id={batch_id}")
-        )
+        accepted.write.mode("overwrite").parquet(os.path.join(table_path, "index", f"batch_id={batch_id}"))
 
     return write
 
@@ -73,7 +54,8 @@ def run_index_stream(
 
 def index_table(spark: SparkSession, table_path: str) -> DataFrame:
     """position, chunk_id, embedding of every appended vector."""
-    return spark.read.parquet(os.path.join(table_path, "index")).select("position", "chunk_id", "embedding")
+    rows = spark.read.parquet(os.path.join(table_path, "index")).select("chunk_id", "embedded_ts", "embedding")
+    return number_rows(rows, ["embedded_ts", "chunk_id"], "position", start=0).select("position", "chunk_id", "embedding")
 
 
 def rejected_counts(spark: SparkSession, table_path: str) -> DataFrame:
