@@ -1,18 +1,23 @@
 """Near-duplicate documents: an exact Jaccard join over word shingles.
 
-Shingles are put in one order for all documents: rare ones first, frequent
-ones (in `frequent` documents or more) last.  If two sets overlap enough, they
-share a token within the first part of this order, their prefix.  A rare token
+Shingles are put in one order for all documents: those of a single document first, then
+rare ones, and frequent ones (in `frequent` documents or more) last.  If two sets overlap enough, they
+share a token within the first part of this order, their prefix.  Tokens of a single document
+fill the prefix but need no index, so most documents without copies have no keys at all.  A rare token
 is indexed alone.  For a document whose prefix reaches frequent tokens, these
 are dealt into small classes by hash, the prefix is extended until it holds
 enough tokens beyond the first of each class, and two-token combinations of a
 class are indexed instead.  So a passage that thousands of documents quote
 brings no candidates unless it makes up most of a document.
 
+Two documents share no more than the smaller number of their tokens that occur
+elsewhere.  This limits the size of a document's partners: pages of one template
+with texts of their own leave a key before they are compared.
+
 Candidates are checked against an upper bound of their overlap, then on their
 texts.  Only the connected classes are needed, so groups of near copies are not
-compared pair by pair.  Two short steps compare each document with one other for
-a few of its keys, which joins most near copies.  The last step uses all keys
+compared pair by pair.  Some short steps compare each document with the first one of
+a few of its keys, in an order that is drawn anew for each step.  They join most near copies.  The last step uses all keys
 and compares only documents that are still in different classes: those of
 a rare token with each other, and for a key of frequent tokens what lies
 outside its largest class with the rest, in blocks.
@@ -25,26 +30,28 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noticiero.llm.hot_keys import join_counted
 from noticiero.llm.word_hashes import mix, shingle_set
 from noticiero.operators.density import connected_components
+from noticiero.operators.hot_keys import join_counted
 from noticiero.operators.sizing import broadcast_if_small
 from noticiero.session import cut_lineage
 from noticiero.sources.tables import read_table
 
 _PRINT_BITS = 48  # of a shingle's hash, for counting
-_SLOT_BITS = 26  # size of the table of frequent shingles: 8 MB for any input
+_SLOT_BITS = 26  # size of the tables of repeated and of frequent shingles: 8 MB each for any input
 _BINS = 256  # of the overlap bound
 _SMALL_SET = 24
 _SKETCH = 8  # keys of each kind that look for likely pairs
+_DRAWS = 3  # steps that compare likely pairs only
 _BAND = 1.34  # linked sets differ in size by less than this factor
 
 
-def _frequent_slots(docs: DataFrame, size: int, frequent: int) -> np.ndarray:
-    """A packed bit table that marks the shingles in `frequent` documents or more.
+def _repeated_slots(docs: DataFrame, size: int, frequent: int) -> np.ndarray:
+    """Two packed bit tables: they mark the shingles in two documents or more, and in `frequent` or more.
 
     Each batch sends its sorted shingles as gaps, one row for each range of the
     hash space.  The byte planes of the gaps keep the zero bytes together.
@@ -74,16 +81,17 @@ def _frequent_slots(docs: DataFrame, size: int, frequent: int) -> np.ndarray:
             ]
         )
         prints.sort()
-        many = prints[frequent - 1 :][prints[frequent - 1 :] == prints[: len(prints) - frequent + 1]]
-        bits = np.zeros(1 << (_SLOT_BITS - range_bits), dtype=bool)
-        bits[(many >> np.uint64(_PRINT_BITS - _SLOT_BITS)).astype(np.int64)] = True
-        return pd.DataFrame({"part": [r], "bits": [np.packbits(bits).tobytes()]})
+        bits = np.zeros((2, 1 << (_SLOT_BITS - range_bits)), dtype=bool)
+        for table, least in zip(bits, (2, frequent), strict=True):
+            many = prints[least - 1 :][prints[least - 1 :] == prints[: len(prints) - least + 1]]
+            table[(many >> np.uint64(_PRINT_BITS - _SLOT_BITS)).astype(np.int64)] = True
+        return pd.DataFrame({"part": [r], "bits": [np.packbits(bits, axis=1).tobytes()]})
 
     sent = docs.select("text").mapInArrow(send, "part int, gaps binary")
-    table = np.zeros((1 << range_bits, 1 << (_SLOT_BITS - range_bits - 3)), dtype=np.uint8)
+    tables = np.zeros((2, 1 << range_bits, 1 << (_SLOT_BITS - range_bits - 3)), dtype=np.uint8)
     for row in sent.groupBy("part").applyInPandas(mark, "part int, bits binary").toLocalIterator():
-        table[row["part"]] = np.frombuffer(row["bits"], np.uint8)
-    return table.ravel()
+        tables[:, row["part"]] = np.frombuffer(row["bits"], np.uint8).reshape(2, -1)
+    return tables.reshape(2, -1)
 
 
 def _combinations(tokens: np.ndarray, need: int, band: int) -> np.ndarray:
@@ -116,96 +124,107 @@ def _overlap_bins(tokens: np.ndarray) -> bytes:
     return counts.astype(np.uint8 if counts.max() < 256 else np.uint32).tobytes()
 
 
-def _signatures(docs: DataFrame, size: int, percent: int, slots: np.ndarray) -> DataFrame:
-    """doc_id, n, set_key, bins, rare, frequent: what the join needs of each document."""
-    shared = docs.sparkSession.sparkContext.broadcast(slots)
+def _signatures(docs: DataFrame, size: int, percent: int, shared: Broadcast) -> DataFrame:
+    """doc_id, n, reach, set_key, bins, rare, frequent: what the join needs of each document.
+
+    shared: the tables of repeated and of frequent shingles.  reach: the size of the largest set that this one can link with.
+    """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = shared.value
+        repeated, common = shared.value
         for batch in batches:
-            out: list[list] = [[], [], [], [], []]
+            out: list[list] = [[], [], [], [], [], []]
             for text in batch.column(1):
                 s = shingle_set(text.as_py(), size)
                 n = len(s)
                 slot = (s >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
-                many = (table[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1).astype(bool)
+                again, many = ((t[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1).astype(bool) for t in (repeated, common))
+                elsewhere = s[again]
                 prefix = (n - (percent * n + 99) // 100 + 1) if n else 0
-                rare, keys = s[~many][:prefix], np.zeros(0, np.uint64)
-                if len(rare) < prefix:
+                left = max(0, prefix - n + len(elsewhere))  # the others come first and fill the prefix
+                rare, keys = s[again & ~many][:left], np.zeros(0, np.uint64)
+                if len(rare) < left:
                     band = int(np.log(n) / np.log(_BAND))
-                    left = prefix - len(rare)
-                    keys = np.concatenate([_combinations(s[many], left, b) for b in (band, band + 1)])
-                for to, x in zip(
-                    out, (n, blake2b(s.tobytes(), digest_size=16).digest(), _overlap_bins(s), rare, keys), strict=True
-                ):
+                    keys = np.concatenate([_combinations(s[many], left - len(rare), b) for b in (band, band + 1)])
+                reach = (100 + percent) * len(elsewhere) // percent - n
+                set_key = blake2b(s.tobytes(), digest_size=16).digest()
+                for to, x in zip(out, (n, reach, set_key, _overlap_bins(elsewhere), rare, keys), strict=True):
                     to.append(x)
             lists = [
                 pa.ListArray.from_arrays(
                     np.cumsum([0, *map(len, x)], dtype=np.int32), np.concatenate([np.zeros(0, np.uint64), *x]).view(np.int64)
                 )
-                for x in out[3:]
+                for x in out[4:]
             ]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(out[0], pa.int64()), pa.array(out[1], pa.binary()), pa.array(out[2], pa.binary()), *lists],
-                ["doc_id", "n", "set_key", "bins", "rare", "frequent"],
+                [batch.column(0), *(pa.array(x, k) for x, k in zip(out, (pa.int64(), pa.int64(), pa.binary(), pa.binary()), strict=False)), *lists],
+                ["doc_id", "n", "reach", "set_key", "bins", "rare", "frequent"],
             )
 
     return docs.select("doc_id", "text").mapInArrow(
-        sign, "doc_id long, n long, set_key binary, bins binary, rare array<long>, frequent array<long>"
+        sign, "doc_id long, n long, reach long, set_key binary, bins binary, rare array<long>, frequent array<long>"
     )
 
 
-def _table(batches: Iterator[pa.RecordBatch]) -> pa.Table | None:
-    """All rows of a partition, sorted by their first column."""
-    got = [b for b in batches if b.num_rows]
-    return pa.Table.from_batches(got).sort_by(got[0].schema.names[0]) if got else None
-
-
 def _pair_batch(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
     both = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1), axis=0)
     return pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], ["a", "b"])
 
 
-def _rare_pairs(keys: DataFrame, percent: int, frequent: int) -> DataFrame:
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of a partition, sorted by their first column, in tables that cut no group of equal values."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        at = batch.column(0).to_numpy()
+        last = int(np.searchsorted(at, at[-1]))
+        if last or (held and held[-1].column(0)[0].as_py() != at[0]):
+            yield pa.Table.from_batches([*held, batch.slice(0, last)])
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _rare_pairs(keys: DataFrame, frequent: int) -> DataFrame:
     """a, b: documents of different classes that share a rare token and may be similar by size.
 
-    keys: key, doc_id, n, comp, first (the document's smallest key).  A rare token
+    keys: key, doc_id, n, reach, comp, first (the document's smallest key).  A rare token
     is in fewer than `frequent` documents, so its pairs are few.  Documents with
     the same smallest key meet there and not at their other keys.
     """
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (table := _table(batches)) is None:
-            return
-        key, doc, n, comp, first = (table.column(i).to_numpy() for i in range(5))
-        a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for step in range(1, frequent):
-            same = key[step:] == key[:-step]
-            if not same.any():
-                break
-            small, large = np.minimum(n[step:], n[:-step]), np.maximum(n[step:], n[:-step])
-            keep = same & (comp[step:] != comp[:-step]) & (100 * small >= percent * large)
-            keep &= (first[step:] != first[:-step]) | (key[step:] == first[step:])
-            a.append(doc[:-step][keep])
-            b.append(doc[step:][keep])
-        yield _pair_batch(np.concatenate(a), np.concatenate(b))
-
-    return keys.repartition("key").mapInArrow(pairs, "a long, b long")
-
-
-def _likely_pairs(named: DataFrame, few: Column, percent: int) -> DataFrame:
-    """a, b: for each of a document's `few` keys, the document with one other that has the key.
-
-    named: n, doc_id, comp and the columns of `few`.  Near copies have most of
-    their smallest keys in common.  The other document is drawn anew for each
-    key, so that even loosely similar groups hang together.  Pairs within a
-    class are left out.
+        for table in _whole_groups(batches):
+            key, doc, n, reach, comp, first = (table.column(i).to_numpy() for i in range(6))
+            a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for step in range(1, frequent):
+                same = key[step:] == key[:-step]
+                if not same.any():
+                    break
+                keep = same & (comp[step:] != comp[:-step]) & (n[step:] <= reach[:-step]) & (n[:-step] <= reach[step:])
+                keep &= (first[step:] != first[:-step]) | (key[step:] == first[step:])
+                a.append(doc[:-step][keep])
+                b.append(doc[step:][keep])
+            yield _pair_batch(np.concatenate(a), np.concatenate(b))
+
+    return keys.repartition("key").sortWithinPartitions("key").mapInArrow(pairs, "a long, b long")
+
+
+def _likely_pairs(named: DataFrame, few: Column, draw: int) -> DataFrame:
+    """a, b: each document with the first document of each of its `few` keys, in the order of this draw.
+
+    named: n, reach, doc_id, comp and the columns of `few`.  Near copies have most of
+    their smallest keys in common, so their keys mostly have the same first document
+    and bring one or two pairs.  Pairs within a class are left out.
     """
-    keys = cut_lineage(named.select(F.explode(few).alias("key"), "doc_id", "n", "comp"))
-    drawn = F.min(F.struct(F.xxhash64("key", "doc_id").alias("h"), F.col("doc_id").alias("p"), F.col("n").alias("m"), F.col("comp").alias("c")))
-    pivots = keys.groupBy("key").agg(drawn.alias("x"), F.count(F.lit(1)).alias("rows"))
-    pairs = join_counted(keys, cut_lineage(pivots.filter("rows > 1").select("key", "x.p", "x.m", "x.c", "rows")), "key", "rows")
-    pairs = pairs.filter(f"doc_id != p AND comp != c AND 100 * least(n, m) >= {percent} * greatest(n, m)")
+    keys = cut_lineage(named.select(F.explode(few).alias("key"), "doc_id", "n", "reach", "comp"))
+    order = F.xxhash64(F.lit(draw), "doc_id").alias("h")
+    first = F.min(F.struct(order, F.col("doc_id").alias("p"), F.col("n").alias("m"), F.col("reach").alias("r"), F.col("comp").alias("c")))
+    pivots = keys.groupBy("key").agg(first.alias("x"), F.count(F.lit(1)).alias("rows"))
+    pairs = join_counted(keys, cut_lineage(pivots.filter("rows > 1").select("key", "x.p", "x.m", "x.r", "x.c", "rows")), "key", "rows")
+    pairs = pairs.filter("doc_id != p AND comp != c AND n <= r AND m <= reach")
     return pairs.select(F.least("doc_id", "p").alias("a"), F.greatest("doc_id", "p").alias("b"))
 
 
@@ -228,58 +247,46 @@ def _dealt(rows: DataFrame, block: int) -> DataFrame:
     return members.unionByName(asking).withColumn("at", F.xxhash64("key", "member", "asking"))
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows of a partition, sorted by their first column, in tables that cut no group of equal values."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        at = batch.column(0).to_numpy()
-        last = int(np.searchsorted(at, at[-1]))
-        if last or (held and held[-1].column(0)[0].as_py() != at[0]):
-            yield pa.Table.from_batches([*held, batch.slice(0, last)])
-            held = []
-        held.append(batch.slice(last))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _open_pairs(keys: DataFrame, nodes: DataFrame, percent: int, block: int = 4096) -> DataFrame:
     """a, b: documents of different classes that share a key and whose bins allow a link.
 
-    keys: key, doc_id, n, comp.  In each key, the documents outside its largest class meet all others of
+    keys: key, doc_id, n, reach, comp.  In each key, the documents outside its largest class meet all others of
     another class.  Both sides are dealt into blocks, a task holds one block of
     each at a time, and only pairs within the bound are returned.
     Two documents return at the first of the `few` smallest keys that both have,
     or at keys before it, not at all they share.
     """
-    sizes = keys.groupBy("key", "comp").agg(F.count(F.lit(1)).alias("size"))
-    main = sizes.groupBy("key").agg(F.max(F.struct("size", "comp")).alias("main"), F.sum("size").alias("rows"))
-    main = main.filter("rows > main.size").selectExpr("key", "main.comp AS main", "rows", "rows - main.size AS outside")
-    main = cut_lineage(main)
-    rows = join_counted(keys, main, "key", "rows").join(nodes.select("doc_id", "bins", "few"), "doc_id")
-    dealt = _dealt(rows, block).select("at", "n", "doc_id", "comp", "key", "bins", "few", "asks")
+    sizes = keys.groupBy("key", "comp").agg(F.count(F.lit(1)).alias("size"), F.min("n").alias("least"), F.max("reach").alias("most"))
+    main = sizes.groupBy("key").agg(
+        F.max(F.struct("size", "comp")).alias("main"), F.sum("size").alias("rows"), F.min("least").alias("least"), F.max("most").alias("most")
+    )
+    main = main.filter("rows > main.size AND least <= most")
+    main = cut_lineage(main.selectExpr("key", "main.comp AS main", "rows", "rows - main.size AS outside", "least", "most"))
+    met = join_counted(keys, main, "key", "rows").filter("least <= reach AND n <= most")
+    rows = met.join(nodes.select("doc_id", "bins", "few"), "doc_id")
+    dealt = _dealt(rows, block).select("at", "n", "doc_id", "comp", "key", "reach", "bins", "few", "asks")
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches):
-            at, n, doc, comp, key = (table.column(i).to_numpy() for i in range(5))
-            asks = table.column(7).to_numpy()
+            at, n, doc, comp, key, reach = (table.column(i).to_numpy() for i in range(6))
+            asks = table.column(8).to_numpy()
             cuts = np.flatnonzero(np.diff(at)) + 1
             a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for rows in np.split(np.arange(len(at)), cuts):
                 members = rows[~asks[rows]]
                 if not len(members) or len(members) == len(rows):
                     continue
-                bins, few = (table.column(i).take(pa.array(rows)).to_pylist() for i in (5, 6))
+                bins, few = (table.column(i).take(pa.array(rows)).to_pylist() for i in (6, 7))
                 bins = _bins(bins)
                 theirs = bins[~asks[rows]]
                 few = [{k for k in f if k < key[r]} for f, r in zip(few, rows, strict=True)]
                 fews = [f for f, a in zip(few, asks[rows], strict=True) if not a]
                 for i in np.flatnonzero(asks[rows]):
                     r = rows[i]
-                    most = np.minimum(theirs, bins[i]).sum(axis=1, dtype=np.int64)
-                    near = (comp[members] != comp[r]) & (100 * most >= percent * (n[members] + n[r] - most))
-                    hit = [j for j in np.flatnonzero(near) if few[i].isdisjoint(fews[j])]
+                    able = np.flatnonzero((comp[members] != comp[r]) & (n[members] <= reach[r]) & (reach[members] >= n[r]))
+                    most = np.minimum(theirs[able], bins[i]).sum(axis=1, dtype=np.int64)
+                    near = able[100 * most >= percent * (n[members[able]] + n[r] - most)]
+                    hit = [j for j in near if few[i].isdisjoint(fews[j])]
                     a.append(np.full(len(hit), doc[r]))
                     b.append(doc[members[hit]])
             yield _pair_batch(np.concatenate(a), np.concatenate(b))
@@ -338,7 +345,9 @@ def similar_documents(
     of a document come out as often as they went in.  Other columns are ignored.
     """
     docs = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
-    signed = cut_lineage(_signatures(docs, size, percent, _frequent_slots(docs, size, frequent)))
+    slots = docs.sparkSession.sparkContext.broadcast(_repeated_slots(docs, size, frequent))
+    signed = cut_lineage(_signatures(docs, size, percent, slots))
+    slots.unpersist()
     some = signed.filter("n > 0 AND doc_id IS NOT NULL")
     sets = cut_lineage(some.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies")))
     firsts = some.join(sets, ["set_key", "doc_id"], "left_semi").dropDuplicates(["set_key", "doc_id"])
@@ -346,15 +355,16 @@ def similar_documents(
     nodes = firsts.select("doc_id", "n", "bins", F.slice("frequent", 1, _SKETCH).alias("few")).dropDuplicates(["doc_id"])
 
     named, links = firsts.withColumn("comp", F.col("doc_id")), None
-    for few in (F.concat(F.slice("rare", 1, _SKETCH), F.slice("frequent", 1, _SKETCH)), F.slice("frequent", _SKETCH + 1, 3 * _SKETCH)):
-        more = _verified(_likely_pairs(named, few, percent), nodes, docs, size, percent)
+    for draw in range(_DRAWS):
+        few = F.concat(F.slice("rare", 1, _SKETCH), F.slice("frequent", 1, _SKETCH))
+        more = _verified(_likely_pairs(named, few, draw), nodes, docs, size, percent)
         links = more if links is None else links.unionByName(more)
         found = broadcast_if_small(_classes(links).withColumnRenamed("id", "doc_id"), 1_000_000)
         named = firsts.join(found, "doc_id", "left").withColumn("comp", F.coalesce("comp", "doc_id"))
 
-    rare = named.select(F.explode("rare").alias("key"), "doc_id", "n", "comp", F.get("rare", F.lit(0)).alias("first"))
-    keys = cut_lineage(named.select(F.explode("frequent").alias("key"), "doc_id", "n", "comp"))
-    tries = _rare_pairs(rare, percent, frequent).unionByName(_open_pairs(keys, nodes, percent))
+    rare = named.select(F.explode("rare").alias("key"), "doc_id", "n", "reach", "comp", F.get("rare", F.lit(0)).alias("first"))
+    keys = cut_lineage(named.select(F.explode("frequent").alias("key"), "doc_id", "n", "reach", "comp"))
+    tries = _rare_pairs(rare, frequent).unionByName(_open_pairs(keys, nodes, percent))
     labels = _classes(links.unionByName(_verified(tries, nodes, docs, size, percent)))
 
     classes = sets.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(

@@ -60,13 +60,14 @@ def _hash_piece(data: bytes) -> np.ndarray:
     if len(data) >= _PIECE and not _IS_SPACE[np.frombuffer(data, np.uint8)].any():
         return np.frombuffer(blake2b(data, digest_size=8).digest(), np.uint64)
     b = np.frombuffer(data, np.uint8)
+    terms = b.astype(np.uint16) + np.uint16(1)  # so that a zero byte counts too
     space = np.ones(len(b) + 2, dtype=bool)
     np.take(_IS_SPACE, b, out=space[1:-1])
     edges = np.flatnonzero(space[1:] != space[:-1])
     starts, ends = edges[::2], edges[1::2]
     up, down = _powers()
     sums = np.zeros(len(b) + 1, dtype=np.uint64)
-    np.cumsum(np.multiply(b, up[: len(b)], dtype=np.uint64), out=sums[1:])
+    np.cumsum(np.multiply(terms, up[: len(b)], dtype=np.uint64), out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 

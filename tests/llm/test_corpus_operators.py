@@ -190,3 +190,30 @@ def test_boosted_trees_learn_a_rule():
 def test_page_blocks_decode_and_skip_scripts():
     blocks = main_text.page_blocks("<p>a &amp;\n b<script>x</script><p>c<b>d</b><!-- e --></div><ul><li>f")
     assert [b.text for b in blocks] == ["a & b", "cd", "f"] and main_text.page_blocks(None) == []
+
+
+def test_template_pages_are_not_compared_with_each_other(spark, monkeypatch):
+    # made-up pages: a common template and a short text of their own, below the similarity limit
+    counts = []
+    checked = ngram_join._verified
+    monkeypatch.setattr(ngram_join, "_verified", lambda pairs, *rest: counts.append(pairs.distinct().count()) or checked(pairs, *rest))
+    common, own = _texts(9, 1, 160)[0], _texts(10, 600, 40)
+    for n in (300, 600):
+        docs = spark.createDataFrame([(i, f"{common} {t}") for i, t in enumerate(own[:n])], "doc_id long, text string")
+        before = len(counts)
+        assert {r["component_id"] for r in similar_documents(docs).collect()} == set(range(n))
+        assert sum(counts[before:]) <= 2 * n
+
+
+def test_near_copies_of_one_text_bring_few_pairs(spark, monkeypatch):
+    counts = []
+    checked = ngram_join._verified
+    monkeypatch.setattr(ngram_join, "_verified", lambda pairs, *rest: counts.append(pairs.distinct().count()) or checked(pairs, *rest))
+    words = _texts(11, 1, 200)[0].split()
+    texts = [" ".join([*words[: i % 200], f"own{i}", *words[i % 200 + 1 :]]) for i in range(500)]  # made up: one word replaced in each
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["component_id"] for r in similar_documents(docs).collect()} == {0} and sum(counts) <= 4 * len(texts)
+
+
+def test_zero_bytes_count_as_letters():
+    assert len({h for t in ("a", "a\0", "a\0\0", "\0a") for h in ngram_join.shingle_set(t, 5).tolist()}) == 4
