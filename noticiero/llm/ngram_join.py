@@ -16,8 +16,8 @@ with texts of their own leave a key before they are compared.
 
 Candidates are checked against an upper bound of their overlap, then on their
 texts.  Only the connected classes are needed, so groups of near copies are not
-compared pair by pair.  Some short steps compare each document with the first one of
-a few of its keys, in an order that is drawn anew for each step.  They join most near copies.  The last step uses all keys
+compared pair by pair.  A first step compares each document with the first ones of
+a few of its keys, in random orders, which joins most near copies.  The last step uses all keys
 and compares only documents that are still in different classes: those of
 a rare token with each other, and for a key of frequent tokens what lies
 outside its largest class with the rest, in blocks.
@@ -31,7 +31,7 @@ from hashlib import blake2b
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noticiero.llm.word_hashes import mix, shingle_set
@@ -46,7 +46,6 @@ _SLOT_BITS = 26  # size of the tables of repeated and of frequent shingles: 8 MB
 _BINS = 256  # of the overlap bound
 _SMALL_SET = 24
 _SKETCH = 8  # keys of each kind that look for likely pairs
-_DRAWS = 3  # steps that compare likely pairs only
 _BAND = 1.34  # linked sets differ in size by less than this factor
 
 
@@ -61,8 +60,9 @@ def _repeated_slots(docs: DataFrame, size: int, frequent: int) -> np.ndarray:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_set(t.as_py(), size) for t in batch.column(0)]
-            prints = np.sort(np.concatenate([np.zeros(0, np.uint64), *sets]) >> np.uint64(64 - _PRINT_BITS))
+            prints = np.concatenate([np.zeros(0, np.uint64), *(shingle_set(t.as_py(), size) for t in batch.column(0))])
+            prints >>= np.uint64(64 - _PRINT_BITS)
+            prints.sort()
             cuts = np.searchsorted(prints, np.arange(1, 1 << range_bits, dtype=np.uint64) << np.uint64(low))
             parts = [(r, p) for r, p in enumerate(np.split(prints, cuts)) if len(p)]
             gaps = [np.diff(p, prepend=np.uint64(r << low)).view(np.uint8).reshape(-1, 8).T.tobytes() for r, p in parts]
@@ -212,19 +212,18 @@ def _rare_pairs(keys: DataFrame, frequent: int) -> DataFrame:
     return keys.repartition("key").sortWithinPartitions("key").mapInArrow(pairs, "a long, b long")
 
 
-def _likely_pairs(named: DataFrame, few: Column, draw: int) -> DataFrame:
-    """a, b: each document with the first document of each of its `few` keys, in the order of this draw.
+def _likely_pairs(firsts: DataFrame) -> DataFrame:
+    """a, b: each document with the first documents of some of its keys, in two random orders of all documents.
 
-    named: n, reach, doc_id, comp and the columns of `few`.  Near copies have most of
-    their smallest keys in common, so their keys mostly have the same first document
-    and bring one or two pairs.  Pairs within a class are left out.
+    Near copies have most of their smallest keys in common, so these keys mostly have
+    the same first document and bring one or two pairs for each order.
     """
-    keys = cut_lineage(named.select(F.explode(few).alias("key"), "doc_id", "n", "reach", "comp"))
-    order = F.xxhash64(F.lit(draw), "doc_id").alias("h")
-    first = F.min(F.struct(order, F.col("doc_id").alias("p"), F.col("n").alias("m"), F.col("reach").alias("r"), F.col("comp").alias("c")))
-    pivots = keys.groupBy("key").agg(first.alias("x"), F.count(F.lit(1)).alias("rows"))
-    pairs = join_counted(keys, cut_lineage(pivots.filter("rows > 1").select("key", "x.p", "x.m", "x.r", "x.c", "rows")), "key", "rows")
-    pairs = pairs.filter("doc_id != p AND comp != c AND n <= r AND m <= reach")
+    few = F.concat(F.slice("rare", 1, _SKETCH), F.slice("frequent", 1, _SKETCH))
+    keys = cut_lineage(firsts.select(F.explode(few).alias("key"), "doc_id", "n", "reach"))
+    order = lambda i: F.struct(F.xxhash64(F.lit(i), "doc_id").alias("h"), F.col("doc_id").alias("p"), F.col("n").alias("m"), F.col("reach").alias("r"))
+    pivots = keys.groupBy("key").agg(F.array(F.min(order(0)), F.min(order(1))).alias("pivots"), F.count(F.lit(1)).alias("rows"))
+    pairs = join_counted(keys, cut_lineage(pivots.filter("rows > 1")), "key", "rows").select("doc_id", "n", "reach", F.inline("pivots"))
+    pairs = pairs.filter("doc_id != p AND n <= r AND m <= reach")
     return pairs.select(F.least("doc_id", "p").alias("a"), F.greatest("doc_id", "p").alias("b"))
 
 
@@ -347,20 +346,16 @@ def similar_documents(
     docs = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
     slots = docs.sparkSession.sparkContext.broadcast(_repeated_slots(docs, size, frequent))
     signed = cut_lineage(_signatures(docs, size, percent, slots))
-    slots.unpersist()
+    slots.destroy()
     some = signed.filter("n > 0 AND doc_id IS NOT NULL")
     sets = cut_lineage(some.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies")))
     firsts = some.join(sets, ["set_key", "doc_id"], "left_semi").dropDuplicates(["set_key", "doc_id"])
     firsts = cut_lineage(firsts.drop("set_key").withColumn("frequent", F.array_sort(F.array_distinct("frequent"))))
     nodes = firsts.select("doc_id", "n", "bins", F.slice("frequent", 1, _SKETCH).alias("few")).dropDuplicates(["doc_id"])
 
-    named, links = firsts.withColumn("comp", F.col("doc_id")), None
-    for draw in range(_DRAWS):
-        few = F.concat(F.slice("rare", 1, _SKETCH), F.slice("frequent", 1, _SKETCH))
-        more = _verified(_likely_pairs(named, few, draw), nodes, docs, size, percent)
-        links = more if links is None else links.unionByName(more)
-        found = broadcast_if_small(_classes(links).withColumnRenamed("id", "doc_id"), 1_000_000)
-        named = firsts.join(found, "doc_id", "left").withColumn("comp", F.coalesce("comp", "doc_id"))
+    links = _verified(_likely_pairs(firsts), nodes, docs, size, percent)
+    found = broadcast_if_small(_classes(links).withColumnRenamed("id", "doc_id"), 1_000_000)
+    named = firsts.join(found, "doc_id", "left").withColumn("comp", F.coalesce("comp", "doc_id"))
 
     rare = named.select(F.explode("rare").alias("key"), "doc_id", "n", "reach", "comp", F.get("rare", F.lit(0)).alias("first"))
     keys = cut_lineage(named.select(F.explode("frequent").alias("key"), "doc_id", "n", "reach", "comp"))
