@@ -79,3 +79,26 @@ def test_answers_before_a_stop_are_kept_and_equal_inputs_share_a_call(spark, scr
     got = out.collect()
     assert len(got) == 61 and counts == {"calls": 21 - kept, "failed": 0}
     assert all(r["parts"] == [str(r["title"])] * 2 and r["model_ok"] for r in got)
+
+
+def test_chunk_job_with_a_model_restarts_from_its_records(spark, data_dir, scratch):
+    from noticiero.operators.text import parse_chunk_replies
+    from noticiero.plans import model_jobs
+    from noticiero.sources.tables import read_tables
+
+    root, out = str(data_dir / "odd"), str(scratch / "out")
+    rows = model_jobs.model_chunk_run_tables(spark, root).toPandas()
+    articles, replies = read_tables(spark, root, "news_articles", "chunk_replies")
+    known = parse_chunk_replies(replies).join(articles.select("article_id"), "article_id")
+    assert set(zip(rows["chunk_id"], rows["texto"])) == {(r["chunk_id"], r["texto"]) for r in known.collect()}
+    firsts = rows[rows["cluster"] >= 0].sort_values(["article_id", "pos"]).drop_duplicates("cluster")["cluster"]
+    assert firsts.tolist() == list(range(len(firsts))) and len(firsts) > 1
+    sizes = rows.groupby("cluster")["article_id"].nunique()
+    assert (rows["n_articles"] == rows["cluster"].map(sizes)).all()
+    assert set(rows[rows["cluster"] == -1]["importancia"]) <= {"ruido"}
+
+    # a made-up model: the text twice, as two parts; fails without a text
+    model = lambda article_id, title, text, **settings: f"{text[:900]}<CHUNK> {text[:900]} "
+    some = articles.limit(5).select("article_id", "title", "text")
+    counts = model_jobs.chunk_articles_with_model(some, model, out)
+    assert counts["calls"] == 5 and model_jobs.chunk_articles_with_model(some, model, out)["calls"] == counts["failed"]
