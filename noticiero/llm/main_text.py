@@ -25,7 +25,8 @@ from noticiero.sources.tables import read_table
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
       | <(script|style|title|template|noscript|svg|iframe)\b.*?(?:</\1\s*>|\Z)
-      | <(/?)([a-z][a-z0-9:-]*)((?:"[^"]*"|'[^']*'|[^'">])*)>
+      # quotes count right after an equals sign only; what is left open ends with the page
+      | <(/?)([a-z][a-z0-9:-]*)((?:=\s*(?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z)|(?!["']))|[^>=])*+)(?:>|\Z)
       | <[!?][^>]*>""",
     re.VERBOSE | re.DOTALL | re.IGNORECASE,
 )
@@ -103,9 +104,9 @@ def block_vectors(blocks: list[Block]) -> np.ndarray:
     for row, block in zip(out, blocks, strict=True):
         for name in block.path:
             row[crc32(name.encode()) % _PATH] = 1.0
-        words = block.text[:2000].lower().split()
-        for word in words[:40]:
-            row[_PATH + crc32(word.encode()) % _WORDS] += 1 / len(words[:40])
+        words = block.text.lower().split()
+        places = np.fromiter((crc32(word.encode()) % _WORDS for word in words), np.int64, len(words))
+        row[_PATH : _PATH + _WORDS] = np.bincount(places, minlength=_WORDS) / len(words)
         n = len(block.text)
         row[_PATH + _WORDS :] = (np.log1p(n) / 6, block.linked, n < 60, block.text[-1] in ".!?", 1.0)
     return out

@@ -11,6 +11,7 @@ Equal values get equal pseudonyms in every document, however they are spaced.
 from __future__ import annotations
 
 import re
+import secrets
 from collections.abc import Callable, Iterator
 from datetime import date
 from hashlib import shake_256
@@ -21,11 +22,11 @@ from pyspark.sql import functions as F
 
 from noticiero.sources.tables import read_table
 
-KEY_SETTING = "spark.noticiero.pseudonym.key"
+KEY_SETTING = "spark.noticiero.pseudonym.secret"
 _FIRST_DAY, _DAYS = date(1900, 1, 1).toordinal(), 73_049
 
 _LIKELY = re.compile(r"\d[\d ().:/-]{5,}\d|[A-Z]{2}\d\d[ A-Z\d]{11}")
-_EMAIL = re.compile(r"[\w.%+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}")
+_MAIL_NAME, _MAIL_HOST = re.compile(r"[\w.%+-]+"), re.compile(r"@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}")
 _VALUE = re.compile(
     r"""(?<![\w.])(?:
     (?P<iban>[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?:[ ][A-Z\d]{4}){2,7}(?:[ ][A-Z\d]{1,3})?))
@@ -145,15 +146,20 @@ _RULES: dict[str, Callable[[str, bytes], str | None]] = {
 }
 
 
+def _replace_emails(text: str, key: bytes) -> tuple[str, int]:
+    """The text with new e-mail addresses, and their number.  Names are read back from the @, so long words cost no more than their length."""
+    parts, done = [], 0
+    for host in _MAIL_HOST.finditer(text):
+        if name := _MAIL_NAME.match(text[done : host.start()][::-1]):
+            start = host.start() - name.end()
+            parts += [text[done:start], _email(text[start : host.end()], key)]
+            done = host.end()
+    return "".join([*parts, text[done:]]), len(parts) // 2
+
+
 def pseudonymize(text: str, key: bytes) -> tuple[str, int]:
     """The text with its personal data replaced, and the number of values replaced."""
     found = 0
-
-    def email(m: re.Match) -> str:
-        nonlocal found
-        found += 1
-        return _email(m[0], key + b"email")
-
     if _LIKELY.search(text):
         parts, done, at = [], 0, 0
         while m := _VALUE.search(text, at):
@@ -166,7 +172,8 @@ def pseudonymize(text: str, key: bytes) -> tuple[str, int]:
             found += 1
         text = "".join([*parts, text[done:]])
     if "@" in text:
-        text = _EMAIL.sub(email, text)
+        text, emails = _replace_emails(text, key + b"email")
+        found += emails
     return text, found
 
 
@@ -192,8 +199,8 @@ def pseudonymize_documents(docs: DataFrame, key: str, text: str = "text", count:
 
 
 def session_key(spark: SparkSession) -> str:
-    """The secret key named by the session; sites set their own, the default only keeps runs repeatable."""
-    return spark.conf.get(KEY_SETTING, "noticiero")
+    """The secret key named by the session.  Without one, a new random key links equal values within one run only."""
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
 
 
 def private_documents_tables(spark: SparkSession, root: str) -> DataFrame:

@@ -217,3 +217,19 @@ def test_near_copies_of_one_text_bring_few_pairs(spark, monkeypatch):
 
 def test_zero_bytes_count_as_letters():
     assert len({h for t in ("a", "a\0", "a\0\0", "\0a") for h in ngram_join.shingle_set(t, 5).tolist()}) == 4
+
+
+def test_long_words_and_open_tags_take_linear_time():
+    from time import process_time
+
+    start = process_time()
+    word = "a" * 1_000_000  # made up
+    assert pseudonyms.pseudonymize(f"{word} @ x", b"k") == (f"{word} @ x", 0)
+    assert pseudonyms.pseudonymize(f"{word} me@example.com", b"k")[1] == 1
+    main_text.page_blocks("<p " * 100_000)
+    main_text.page_blocks('<p a="' * 100_000)
+    assert process_time() - start < 5
+
+
+def test_quotes_inside_attribute_values_end_no_tag():
+    assert [b.text for b in main_text.page_blocks("<p title=don't>Hello it's fine</p><p title='a>b' x = \"c>\">d")] == ["Hello it's fine", "d"]
