@@ -34,7 +34,7 @@ _LOOK_AHEAD = 16  # characters after a word that may decide where it ends
 _WORDS_HELD = 400_000
 _WORD = re.compile(r"[ \t\r\n]*[^ \t\r\n]+|[ \t\r\n]+")
 # characters that only some definitions count as white space
-_UNSURE = re.compile(r"[\x0b\x0c\x1c-\x1f\x85\xa0 ᠎ -‏ -  -⁯　﻿]")
+_UNSURE = re.compile(r"[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200f\u2028-\u202f\u205f-\u206f\u3000\ufeff]")
 
 
 class TokenCounter:
