@@ -160,7 +160,7 @@ def knn_exact_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def knn_approx_tables(spark: SparkSession, root: str) -> DataFrame:
-    from noticiero.operators.search import knn_approx
+    from noticiero.operators.inverted_file import knn_approx
 
     return knn_approx(current_vectors(spark, root), k=5)
 
