@@ -25,18 +25,29 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return keep_known_languages(docs)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """row, doc: the documents under numbers of their own, as ids may be null or repeated."""
+    return cut_lineage(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")))
+
+
+def _without(numbered: DataFrame, rows: DataFrame) -> DataFrame:
+    """The numbered documents but those in rows."""
+    gone = broadcast_if_small(cut_lineage(rows.distinct()), 1_000_000)
+    return numbered.join(gone, "row", "left_anti").select("doc.*")
+
+
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, the document with the smallest id stays; documents without words stay."""
-    groups = similar_documents(docs)
-    copies = cut_lineage(groups.filter("component_id < doc_id").select("doc_id").distinct())
-    return docs.join(broadcast_if_small(copies, 1_000_000), "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near copies, the first document stays; documents without words stay."""
+    numbered = _numbered(docs)
+    groups = similar_documents(numbered.select("row", "doc.text"), doc_id="row")
+    return _without(numbered, groups.filter("component_id < doc_id").select(F.col("doc_id").alias("row")))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold a test item of the benchmark go."""
-    found = contaminated_documents(docs, read_table(spark, sf_dir, "benchmark"))
-    leaks = cut_lineage(found.select("doc_id").distinct())
-    return docs.join(broadcast_if_small(leaks, 1_000_000), "doc_id", "left_anti").select(docs.columns)
+    numbered = _numbered(docs)
+    found = contaminated_documents(numbered.select(F.col("row").alias("doc_id"), "doc.text"), read_table(spark, sf_dir, "benchmark"))
+    return _without(numbered, found.select(F.col("doc_id").alias("row")))
 
 
 def without_private_values(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
