@@ -1,7 +1,8 @@
 """Quality rules: repetition counts, and how far a text's make-up is from that of its language.
 
 A text's histograms of character classes and of common words are compared with
-those of each language over the whole corpus, by Jensen-Shannon distance.  A
+those of each language over the whole corpus, by Jensen-Shannon distance.  The
+common words of a language are those most frequent in its labelled documents.  A
 text far from all languages, such as shouted, tabular or symbol-ridden text,
 fails.  Short texts have ragged histograms, so they pass unless far off.
 """
@@ -10,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from noticiero.llm.word_hashes import WORD_PATTERN
@@ -23,13 +24,20 @@ _SYMBOLS = "#*$%&|<>"
 # Character classes: capitals, digits, sentence marks, symbols; all other letters and marks are the rest.
 CHARACTER_CLASSES = ("A-ZÀÂÄÇÈÉÊËÍÎÏÑÓÔÖÙÚÛÜ", "0-9", ".,;:!?'\"()-", r"#*$%&|<>=+/\\_~^@{}\[\]")
 
-# The most frequent function words of English, French, German and Spanish.
-COMMON_WORDS = (
-    "the", "of", "and", "to", "in", "that", "is", "for",
-    "la", "le", "les", "et", "des", "un", "une", "du",
-    "der", "die", "und", "das", "von", "zu", "den", "mit",
-    "de", "el", "que", "los", "en", "del", "con", "por",
-)
+
+def common_words(docs: DataFrame, per_language: int = 8, most: int = 64) -> list[str]:
+    """The most frequent words of each labelled language, over all of its documents.
+
+    Where the languages have more than `most` such words together, those stay
+    that make up the largest share of their language.  The words of the others
+    then count as uncommon ones, in the references as in the texts.
+    """
+    words = docs.filter("lang IS NOT NULL").select("lang", F.explode(F.regexp_extract_all("text", F.lit(WORD_PATTERN), F.lit(0))).alias("word"))
+    counts = cut_lineage(words.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    first = counts.withColumn("place", place).filter(F.col("place") <= per_language)
+    shares = first.join(counts.groupBy("lang").agg(F.sum("n").alias("all")), "lang").groupBy("word").agg(F.max(F.col("n") / F.col("all")).alias("share"))
+    return [r["word"] for r in shares.orderBy(F.desc("share"), "word").limit(most).collect()]
 
 
 def _shares(counts: str, total: str) -> Column:
@@ -47,8 +55,11 @@ def jensen_shannon(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), _entropy(middle) - (_entropy(p) + _entropy(q)) / 2))
 
 
-def measured(docs: DataFrame) -> DataFrame:
-    """docs (doc_id, lang, text) with the counts and histograms that the rules use, in place of the text."""
+def measured(docs: DataFrame, frequent: list[str]) -> DataFrame:
+    """docs (doc_id, lang, text) with the counts and histograms that the rules use, in place of the text.
+
+    frequent: the words that the word histogram counts one by one.
+    """
     text = F.coalesce("text", F.lit(""))
     count = lambda chars: F.length(F.regexp_replace(text, f"[^{chars}]+", ""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]"))
@@ -62,7 +73,7 @@ def measured(docs: DataFrame) -> DataFrame:
     )
     words = F.col("words")
     window = lambda w, i: F.struct(F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)).alias("h"), i.alias("i"))
-    common = F.filter("words", lambda w: w.isin(*COMMON_WORDS))
+    common = F.filter("words", lambda w: w.isin(frequent))
     second = first.select(
         "doc_id", "lang", "word_chars", "n_symbols", "marks",
         F.size("words").cast("bigint").alias("n_words"),
@@ -78,7 +89,7 @@ def measured(docs: DataFrame) -> DataFrame:
     # a repeated window adds the words up to the next one, three at most
     covered = F.transform("places", lambda p, k: F.least(F.lit(3), F.coalesce(F.get(places, k + 1) - p, F.lit(3))))
     rest = F.col("word_chars") - F.aggregate("marks", F.lit(0), lambda a, x: a + x)
-    common = [F.size("common") - F.size(F.array_remove("common", w)) for w in COMMON_WORDS]
+    common = [F.size("common") - F.size(F.array_remove("common", w)) for w in frequent]
     counted = third.select(
         "doc_id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines",
         F.aggregate(covered, F.lit(0), lambda a, x: a + x).cast("bigint").alias("n_repeat_words"),
@@ -89,14 +100,14 @@ def measured(docs: DataFrame) -> DataFrame:
     return counted.withColumns(shares).drop("chars", "known")
 
 
-def language_references(rows: DataFrame, shared: int = 3) -> DataFrame:
+def language_references(rows: DataFrame, frequent: int, shared: int = 3) -> DataFrame:
     """One row: refs, an array with the mean histograms of each labelled language.
 
     The mean of all documents counts as `shared` more documents of each language.
     So a rare language has its own reference, yet a few odd texts under a label
     of their own do not set the rule for themselves.
     """
-    sizes = {"chars": len(CHARACTER_CLASSES) + 1, "words": len(COMMON_WORDS) + 1}
+    sizes = {"chars": len(CHARACTER_CLASSES) + 1, "words": frequent + 1}
     mean = lambda name, n: F.array(*(F.avg(F.get(name, F.lit(i))) for i in range(n)))
     usual = rows.filter("n_words >= 50 AND lang IS NOT NULL")
     means = usual.groupBy("lang").agg(
@@ -119,11 +130,14 @@ def judge_documents(docs: DataFrame, most_chars: float = 0.25, most_words: float
     language is within both distances; texts under `sure_words` words get a
     quarter more room.  Null and empty texts have no words and fail.  Without
     any reference (no labelled language) the distances are null and decide nothing.
+    Repeated rows come out as often as they went in; other columns are ignored.
     """
-    rows = cut_lineage(measured(docs.select("doc_id", "text", "lang")))
+    docs = docs.select("doc_id", "text", "lang")
+    frequent = common_words(docs)
+    rows = cut_lineage(measured(docs, frequent))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     near = lambda mine, theirs: F.array_min(F.transform("refs", lambda r: jensen_shannon(F.col(mine), r[theirs])))
-    judged = rows.join(F.broadcast(language_references(rows))).withColumns(
+    judged = rows.join(F.broadcast(language_references(rows, len(frequent)))).withColumns(
         {"base_failed": failed, "char_distance": near("char_shares", "chars"), "word_distance": near("word_shares", "words")}
     )
     room = F.when(F.col("n_words") < sure_words, 1.25).otherwise(1.0)
