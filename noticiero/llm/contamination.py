@@ -1,10 +1,11 @@
 """Benchmark passages in training documents, also when edited or paraphrased.
 
-Word trigrams of the test items are looked up in every document.  Each one
-found there places its items in the document, however common it is: an edited
-copy may have kept only trigrams that many documents hold.  Where the words of
-the passage allow a sufficient score at all, a Smith-Waterman alignment of the
-item's words with the passage decides.
+Word trigrams of the test items are counted over all documents.  Of the trigrams
+that a stretch of a document shares with an item, the rarest ones are the seeds
+that place the item there.  They are chosen among those found, so an edited copy
+that kept only common trigrams has seeds too.  Where the words of the passage
+allow a sufficient score at all, a Smith-Waterman alignment of the item's words
+with the passage decides.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from noticiero.sources.tables import read_table
 _PLAIN = bytes(0x20 if 0x20 < b < 0x7F and not chr(b).isalnum() else b for b in range(256))
 _SIEVE = 1 << 20
 _STRETCH = 512  # words of a document that are looked up together
+_SEEDS = 8  # trigrams that place an item in a stretch
 
 
 def plain_words(text: str | None) -> np.ndarray:
@@ -57,13 +59,14 @@ def score_bounds(held: np.ndarray, firsts: np.ndarray) -> np.ndarray:
 
 
 class _Items(NamedTuple):
-    """A bounded block of items: their numbers and words, and each trigram with its item and place, in order."""
+    """A bounded block of items: their numbers and words, and each trigram with its item, place and documents, in order."""
 
     numbers: list[int]
     words: list[np.ndarray]
     grams: np.ndarray
     owner: np.ndarray
     place: np.ndarray
+    spread: np.ndarray
     sieve: np.ndarray
 
 
@@ -77,7 +80,36 @@ def _items(benchmark: DataFrame, size: int) -> _Items:
     sieve = np.zeros(_SIEVE, dtype=bool)
     sieve[(grams & np.uint64(_SIEVE - 1)).astype(np.int64)] = True
     order = np.argsort(grams, kind="stable")
-    return _Items([k for k, _ in rows], [w for _, w in rows], grams[order], owner[order], place[order], sieve)
+    return _Items([k for k, _ in rows], [w for _, w in rows], grams[order], owner[order], place[order], np.zeros(len(grams), np.int64), sieve)
+
+
+def _sieved(own: np.ndarray, items: _Items) -> np.ndarray:
+    """Where a document's trigrams may be those of an item."""
+    return np.flatnonzero(items.sieve[(own & np.uint64(_SIEVE - 1)).astype(np.int64)])
+
+
+def _counted(items: _Items, docs: DataFrame, size: int) -> _Items:
+    """items with the number of documents that hold each trigram."""
+    shared = docs.sparkSession.sparkContext.broadcast(items)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        items = shared.value
+        total = np.zeros(len(items.grams) + 1, np.int64)
+        for batch in batches:
+            for text in batch.column(0):
+                own = window_hashes(plain_words(text.as_py()), size)
+                own = np.unique(own[_sieved(own, items)])
+                at = np.searchsorted(items.grams, own)
+                total[at[np.append(items.grams, np.uint64(0))[at] == own]] += 1
+        at = np.flatnonzero(total[:-1])
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["at", "n"])
+
+    # a row for each trigram of the block's items at most
+    found = docs.select("text").mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
+    shared.destroy()
+    spread = np.zeros(len(items.grams), np.int64)
+    spread[found["at"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
+    return items._replace(spread=spread[np.searchsorted(items.grams, items.grams)])
 
 
 def _has(passage: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -87,9 +119,9 @@ def _has(passage: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 
 def _places(words: np.ndarray, items: _Items, size: int, least: float) -> set[tuple[int, int]]:
-    """(item, start) where a document shares a trigram with an item and a score of `least` is possible; start is rounded down to 16."""
+    """(item, start) where seeds place an item in a document and a score of `least` is possible; start is rounded down to 16."""
     own, found = window_hashes(words, size), set()
-    hits = np.flatnonzero(items.sieve[(own & np.uint64(_SIEVE - 1)).astype(np.int64)])
+    hits = _sieved(own, items)
     for at in np.split(hits, np.flatnonzero(np.diff(hits // _STRETCH)) + 1):
         left = np.searchsorted(items.grams, own[at])
         count = np.searchsorted(items.grams, own[at], "right") - left
@@ -103,14 +135,19 @@ def _places(words: np.ndarray, items: _Items, size: int, least: float) -> set[tu
         reach = 24 + 2 * int(sizes.max())
         held = _has(words[max(0, at[0] - reach) : at[-1] + reach], np.concatenate(texts))
         likely = likely[score_bounds(held, np.cumsum(sizes) - sizes) >= least * sizes]
-        keep = np.isin(item, likely)
+        keep = np.flatnonzero(np.isin(item, likely))
+        keep = keep[np.lexsort((items.spread[rows[keep]], item[keep]))]
+        # the rarest trigrams of each item, with all that are as rare as the last of them
+        first = np.searchsorted(item[keep], item[keep])
+        last = np.minimum(first + _SEEDS, np.searchsorted(item[keep], item[keep], "right")) - 1
+        keep = keep[items.spread[rows[keep]] <= items.spread[rows[keep[last]]]]
         found.update(zip(item[keep].tolist(), (start[keep] // 16 * 16).tolist(), strict=True))
     return found
 
 
 def _in_block(docs: DataFrame, benchmark: DataFrame, size: int, least: float) -> DataFrame:
     """item, doc_id, score, first_word, last_word for the items of one block."""
-    shared = docs.sparkSession.sparkContext.broadcast(_items(benchmark, size))
+    shared = docs.sparkSession.sparkContext.broadcast(_counted(_items(benchmark, size), docs, size))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = shared.value
@@ -135,7 +172,9 @@ def _in_block(docs: DataFrame, benchmark: DataFrame, size: int, least: float) ->
             names = ["doc_id", "item", "score", "first_word", "last_word"]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
-    return docs.select("doc_id", "text").mapInArrow(align, "doc_id long, item long, score double, first_word long, last_word long")
+    found = cut_lineage(docs.select("doc_id", "text").mapInArrow(align, "doc_id long, item long, score double, first_word long, last_word long"))
+    shared.destroy()
+    return found
 
 
 def contaminated_documents(
