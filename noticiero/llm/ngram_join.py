@@ -83,7 +83,7 @@ def _repeated_slots(docs: DataFrame, size: int, frequent: int) -> np.ndarray:
         prints.sort()
         bits = np.zeros((2, 1 << (_SLOT_BITS - range_bits)), dtype=bool)
         for table, least in zip(bits, (2, frequent), strict=True):
-            many = prints[least - 1 :][prints[least - 1 :] == prints[: len(prints) - least + 1]]
+            many = prints[least - 1 :][prints[least - 1 :] == prints[: max(0, len(prints) - least + 1)]]
             table[(many >> np.uint64(_PRINT_BITS - _SLOT_BITS)).astype(np.int64)] = True
         return pd.DataFrame({"part": [r], "bits": [np.packbits(bits, axis=1).tobytes()]})
 
