@@ -164,6 +164,7 @@ def document_languages_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """The documents with one language for at least half of their text."""
-    known = identify_languages(docs, *_learned(docs)).filter((F.col("lang_pred") != UNKNOWN) & (F.get("shares", F.lit(0)) >= 0.5))
-    return known.select(docs.columns)
+    """The documents with one language for at least half of their text, with all their columns unchanged."""
+    whole = docs.select(F.struct("*").alias("_doc"))
+    known = identify_languages(whole, *_learned(docs), text="_doc.text")
+    return known.filter((F.col("lang_pred") != UNKNOWN) & (F.get("shares", F.lit(0)) >= 0.5)).select("_doc.*")

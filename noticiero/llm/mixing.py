@@ -158,15 +158,17 @@ def mix_documents(docs: DataFrame, shard_words: int = 4_000_000, seed: int = 17)
     """docs as the mix takes them, plus mix_shard: one partition's run of rows for each shard, shuffled.
 
     A document that the mix repeats comes out once for each time, at most three.
-    Null texts have no words; reruns give the same mix.
+    Null texts have no words; reruns give the same mix.  Rows with one doc_id
+    are taken together.  All columns of docs pass unchanged, but for an own
+    mix_shard, which is replaced.
     """
-    names = docs.columns
-    rows = _sized(docs.select("*"))
+    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "mix_shard")).alias("_doc")
+    rows = _sized(docs.select(whole, "doc_id", "text", "source")).drop("doc_id", "text")
     plan = mixing_plan(cut_lineage(rows.select("source", "block", "place", "size")), shard_words, seed=seed)
     drawn = _planned(rows, plan).withColumn("_draw", F.explode("draws"))
     order = F.xxhash64("place", "_draw.copy", F.lit(seed))
-    dealt = drawn.select(*names, F.col("_draw.shard").alias("mix_shard"), order.alias("_order"))
-    return dealt.repartition("mix_shard").sortWithinPartitions("mix_shard", "_order").drop("_order")
+    dealt = drawn.select("_doc", F.col("_draw.shard").alias("mix_shard"), order.alias("_order"))
+    return dealt.repartition("mix_shard").sortWithinPartitions("mix_shard", "_order").select("_doc.*", "mix_shard")
 
 
 def mixed_sizes_tables(spark: SparkSession, root: str) -> DataFrame:
