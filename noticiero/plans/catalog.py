@@ -249,7 +249,7 @@ def cluster_metrics_of(points: DataFrame) -> DataFrame:
     """points, n_clusters, silhouette, calinski_harabasz, davies_bouldin for (id, embedding, label)."""
     from noticiero.operators.metrics import calinski_harabasz, davies_bouldin, silhouette
 
-    pts = points.cache()
+    pts = cut_lineage(points)
     head = pts.agg(
         F.count(F.lit(1)).cast("bigint").alias("points"),
         F.count_distinct(F.when(F.col("label") != -1, F.col("label"))).cast("bigint").alias("n_clusters"),
@@ -265,7 +265,6 @@ def cluster_metrics_of(points: DataFrame) -> DataFrame:
     sil = silhouette(pts).first()["silhouette"]
     ch = calinski_harabasz(pts).first()["calinski_harabasz"]
     db = davies_bouldin(pts).first()["davies_bouldin"]
-    pts.unpersist()
     return spark.createDataFrame(
         [(head["points"], head["n_clusters"], sil, ch, db)],
         "points bigint, n_clusters bigint, silhouette double, calinski_harabasz double, davies_bouldin double",
@@ -279,7 +278,7 @@ def cluster_metrics_tables(spark: SparkSession, root: str) -> DataFrame:
 def silhouette_sampled_tables(spark: SparkSession, root: str, size: int = 10000, seed: int = 42) -> DataFrame:
     from noticiero.operators.metrics import seeded_sample, silhouette
 
-    pts = labelled_normalized(spark, root).cache()
+    pts = cut_lineage(labelled_normalized(spark, root))
     head = pts.agg(
         F.count(F.lit(1)).alias("points"),
         F.count_distinct(F.when(F.col("label") != -1, F.col("label"))).alias("n_clusters"),
