@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noticiero.llm.word_hashes import window_hashes, word_hashes
-from noticiero.session import cut_lineage
+from noticiero.session import cut_lineage, in_text_batches
 from noticiero.sources.tables import read_table
 
 _PLAIN = bytes(0x20 if 0x20 < b < 0x7F and not chr(b).isalnum() else b for b in range(256))
@@ -177,6 +177,7 @@ def _in_block(docs: DataFrame, benchmark: DataFrame, size: int, least: float) ->
     return found
 
 
+@in_text_batches
 def contaminated_documents(
     docs: DataFrame, benchmark: DataFrame, size: int = 3, least: float = 0.5, block: int = 20_000
 ) -> DataFrame:

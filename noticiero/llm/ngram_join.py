@@ -38,7 +38,7 @@ from noticiero.llm.word_hashes import mix, shingle_set
 from noticiero.operators.density import connected_components
 from noticiero.operators.hot_keys import join_counted
 from noticiero.operators.sizing import broadcast_if_small
-from noticiero.session import cut_lineage
+from noticiero.session import cut_lineage, in_text_batches
 from noticiero.sources.tables import read_table
 
 _PRINT_BITS = 48  # of a shingle's hash, for counting
@@ -331,6 +331,7 @@ def _classes(links: DataFrame) -> DataFrame:
     return connected_components(links.select(F.explode(F.array("a", "b")).alias("id")).distinct(), links)
 
 
+@in_text_batches
 def similar_documents(
     docs: DataFrame, text: str = "text", doc_id: str = "doc_id", size: int = 5, percent: int = 75, frequent: int = 16
 ) -> DataFrame:

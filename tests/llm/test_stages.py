@@ -2,7 +2,9 @@
 
 import corpus_pipeline
 import numpy as np
+import pyarrow as pa
 
+from noticiero.llm import ngram_join
 from noticiero.llm.contamination import contaminated_documents
 from noticiero.llm.quality_rules import common_words
 
@@ -52,3 +54,21 @@ def test_items_are_found_by_common_trigrams_beside_rarer_ones(spark):
     docs = spark.createDataFrame(rows + [(92, " ".join(["other"] * 50 + words[:5]))], "doc_id long, text string")
     found = contaminated_documents(docs, spark.createDataFrame([(7, " ".join(words))], "item_id long, text string"))
     assert {r["doc_id"] for r in found.collect()} == {*range(30), 90, 91}
+
+
+def test_a_task_gets_few_long_texts_at_once(spark, monkeypatch):
+    count, most = ngram_join._repeated_slots, []
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    def noted(docs, *settings):
+        most.append(docs.select("text").mapInArrow(sizes, "size long").agg({"size": "max"}).first()[0])
+        return count(docs, *settings)
+
+    monkeypatch.setattr(ngram_join, "_repeated_slots", noted)
+    docs = spark.range(0, 4000, 1, 1).selectExpr("id AS doc_id", "repeat('word ', 1000) AS text")
+    found = ngram_join.similar_documents(docs)
+    assert most[0] < 10_000_000 and found.filter("component_id = 0").count() == 4000
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
