@@ -22,8 +22,8 @@ for each cell at first; single distances are needed only where two groups meet.
 Nearest searches are grid equi-joins: a point looks into the 27 cells around
 its own, with cell size r, which finds every point within r exactly.  Points
 without an answer within r go to the next round with r doubled.  The join feeds
-a partial min-aggregation in the same stage, so candidate pairs are streamed,
-not stored; a dense cell is split by AQE's skew-join handling.
+a partial minimum of plain distances in the same stage, so candidate pairs are
+streamed, neither sorted nor stored; a dense cell is split by AQE's skew-join handling.
 """
 
 from __future__ import annotations
@@ -41,8 +41,11 @@ from noticiero.session import cut_lineage
 
 NOISE = -1
 MAX_ROUNDS = 200
-# Largest cell occupancy of the first grid, and the limits of its refinement.
+# Largest cell occupancy of the first grid, the mean one that its points see, and the limits of its refinement.
 CELL_CAP = 2048
+MEAN_CAP = 32
+# Pairs within cells that are met at once without a finer grid, which would only cost rounds.
+FEW_PAIRS = 1 << 22
 MAX_SHRINK = 12
 MIN_RADIUS = 1e-9
 # Components broadcast their labels up to this many nodes.
@@ -85,18 +88,22 @@ def _distance(prefix: str = "") -> Column:
 def nearest_other(queries: DataFrame, candidates: DataFrame, r: float) -> DataFrame:
     """id, nid, ngrp, d: each query's nearest candidate of another grp among its 27 cells.
 
-    The answer is exact whenever d <= r.  Inputs: id, x, y, z, grp.  The cell
-    equi-join feeds the partial aggregation directly, so candidate pairs stream
-    through the join and are never stored; ties go to the smaller candidate id.
+    The answer is exact whenever d <= r.  Inputs: id, x, y, z, grp.  The pairs of
+    the cell equi-join are met twice: first for the smallest distance alone, whose
+    aggregation needs no sort, then for the candidates at that distance; ties go to
+    the smaller candidate id.
     """
     c = _cells(candidates, r).select("cx", "cy", "cz", "id", "x", "y", "z", "grp")
-    # the queries are copied to the cells, as fewer are left in each round
-    q = _neighbour_cells(queries, r, ["id", "x", "y", "z", "grp"])
-    pairs = q.join(c, ["cx", "cy", "cz"]).filter(F.col("grp") != F.col("grp__c"))
-    best = pairs.groupBy("id__c").agg(
-        F.min(F.struct(_distance("__c").alias("d"), F.col("id").alias("nid"), F.col("grp").alias("ngrp"))).alias("b")
-    )
-    return best.select(F.col("id__c").alias("id"), "b.nid", "b.ngrp", "b.d")
+
+    def pairs(asking: DataFrame) -> DataFrame:
+        # the queries are copied to the cells, as fewer are left in each round
+        return _neighbour_cells(asking, r, asking.columns).join(c, ["cx", "cy", "cz"]).filter(F.col("grp") != F.col("grp__c"))
+
+    asking = queries.select("id", "x", "y", "z", "grp")
+    least = pairs(asking).groupBy(F.col("id__c").alias("id")).agg(F.min(_distance("__c")).alias("d"))
+    at_least = pairs(asking.join(least, "id")).filter(_distance("__c") == F.col("d__c"))
+    best = at_least.groupBy("id__c", "d__c").agg(F.min(F.struct(F.col("id").alias("nid"), F.col("grp").alias("ngrp"))).alias("b"))
+    return best.select(F.col("id__c").alias("id"), "b.nid", "b.ngrp", F.col("d__c").alias("d"))
 
 
 def initial_radius(n: int) -> float:
@@ -105,7 +112,7 @@ def initial_radius(n: int) -> float:
 
 
 def bounded_radius(points: DataFrame, n: int, cell_cap: int | None = None) -> float:
-    """The starting cell size, shrunk until no cell holds more than cell_cap points.
+    """The starting cell size, shrunk until no cell holds more than cell_cap points, and those of most points hold few.
 
     The cell join costs the square of a cell's occupancy, so a dense region
     (one topic holding a large share of all points) starts on a finer grid;
@@ -115,10 +122,12 @@ def bounded_radius(points: DataFrame, n: int, cell_cap: int | None = None) -> fl
     cell_cap = CELL_CAP if cell_cap is None else cell_cap
     r = initial_radius(n)
     for _ in range(MAX_SHRINK):
-        top = _cells(points, r).groupBy("cx", "cy", "cz").count().agg(F.max("count")).first()[0]
-        if top is None or top <= cell_cap or r <= MIN_RADIUS:
+        held = _cells(points, r).groupBy("cx", "cy", "cz").count()
+        top, pairs = held.agg(F.max("count"), F.sum(F.col("count") * F.col("count"))).first()
+        most = max(FEW_PAIRS, MEAN_CAP * n)
+        if top is None or (top <= cell_cap and pairs <= most) or r <= MIN_RADIUS:
             break
-        r = max(MIN_RADIUS, r * (cell_cap / top) ** 0.5)
+        r = max(MIN_RADIUS, r * min(cell_cap / top, most / pairs) ** 0.5)
     return r
 
 
